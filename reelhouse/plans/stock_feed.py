@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from reelhouse.functions.stock_json import (
     NO_DATA_MESSAGE,
@@ -31,6 +32,14 @@ from reelhouse.sources.layers import BRONZE, SILVER, layer_path, path_exists, wr
 FETCH_KEY = ["warehouse_id", "load_date"]
 FETCH_COLUMNS = ["warehouse_id", "load_date", "drop_id", "received_at", "http_status", "body"]
 ITEM_COLUMNS = ["load_date", "warehouse_id", "product_id", "item_date"]
+ITEM_SCHEMA = StructType(
+    [
+        StructField("load_date", DateType()),
+        StructField("warehouse_id", LongType()),
+        StructField("product_id", LongType()),
+        StructField("item_date", DateType()),
+    ]
+)
 
 
 def counted_fetches(drops: DataFrame) -> DataFrame:
@@ -231,7 +240,7 @@ def load_stock_items(
     write_dated(response_rejects, f"{root.rstrip('/')}/rejects/stock_responses")
     write_dated(element_rejects, f"{root.rstrip('/')}/rejects/stock_elements")
 
-    bronze = spark.read.parquet(layer_path(root, BRONZE, table))
+    bronze = spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, BRONZE, table))
     loaded = items.select("load_date").distinct()
     fresh = bronze.join(F.broadcast(loaded), "load_date", "left_semi") if dates is None else (
         bronze.where(F.col("load_date").isin(*[F.lit(d).cast("date") for d in dates]))
@@ -239,20 +248,22 @@ def load_stock_items(
     silver = distinct_rows(fresh.select(*ITEM_COLUMNS))
     write_dated(silver, layer_path(root, SILVER, table))
 
-    silver_all = spark.read.parquet(layer_path(root, SILVER, table))
+    silver_all = spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table))
     written = (
         silver_all.join(F.broadcast(loaded), "load_date", "left_semi")
         if dates is None
         else silver_all.where(F.col("load_date").isin(*[F.lit(d).cast("date") for d in dates]))
     )
     warehouse.replace_dates(written.select(*ITEM_COLUMNS), table)
-    return spark.read.parquet(layer_path(root, SILVER, table)).select(*ITEM_COLUMNS)
+    return spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table)).select(
+        *ITEM_COLUMNS
+    )
 
 
 def stock_items_for_date(spark: SparkSession, root: str, load_date: str, table: str = "stock_items") -> DataFrame:
     """The silver items of one load date (only that date's folder is read)."""
     return (
-        spark.read.parquet(layer_path(root, SILVER, table))
+        spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table))
         .where(F.col("load_date") == F.lit(load_date).cast("date"))
         .select(*ITEM_COLUMNS)
     )
@@ -395,3 +406,10 @@ select warehouse_id, product_id, min(load_date) as start_date, max(load_date) as
        cast(max(load_date) - min(load_date) + 1 as integer) as days
 from r group by warehouse_id, product_id, grp
 """
+
+
+def stock_items_for_all_dates(spark: SparkSession, root: str, table: str = "stock_items") -> DataFrame:
+    """The silver items of every loaded date."""
+    return spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table)).select(
+        *ITEM_COLUMNS
+    )
