@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -102,21 +103,25 @@ def land_drops(drops: DataFrame, raw_root: str) -> DataFrame:
         # The new fetches are fixed before the log they were checked against
         # is replaced.
         counted = counted.checkpoint()
-    clustered = counted.repartition(*FETCH_KEY)
+    mode = "dynamic" if path_exists(spark, log_path) else "static"
+    # Both writes read the same fetches; keep them instead of computing
+    # the latest fetch per pair twice.
+    clustered = counted.repartition(*FETCH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     (
         clustered.select("body", *FETCH_KEY)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy("load_date", "warehouse_id")
         .text(f"{raw_root.rstrip('/')}/bodies")
     )
     (
         clustered.select("drop_id", "received_at", "http_status", *FETCH_KEY)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy("load_date", "warehouse_id")
         .parquet(log_path)
     )
+    clustered.unpersist()
     return read_landed(spark, raw_root)
 
 

@@ -27,12 +27,15 @@ def write_dated(df: DataFrame, path: str, date_col: str = "load_date") -> None:
     """Replace only the dates present in ``df``; other dates stay untouched.
 
     Rows are clustered by date before the write so each date folder gets
-    files from few tasks instead of one small file per task.
+    files from few tasks instead of one small file per task.  A folder that
+    does not exist yet is written with a plain overwrite, which skips the
+    per-date staging and renaming of dynamic overwrite.
     """
+    mode = "dynamic" if path_exists(df.sparkSession, path) else "static"
     (
         df.repartition(date_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(date_col)
         .parquet(path)
     )
