@@ -49,7 +49,7 @@ def upsert_latest(
     delivery: DataFrame,
     key: str,
     order: Sequence[str],
-    part_width: int = 1_000_000,
+    part_width: int = 50_000_000,
 ) -> None:
     """Merge ``delivery`` into ``target``: per key the row greatest in
     ``order`` wins; rows tied on it must be copies of each other."""

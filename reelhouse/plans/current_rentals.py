@@ -18,7 +18,7 @@ RENTAL_COLUMNS = [
 ]
 
 
-def merge_rentals(spark: SparkSession, target: str, delivery: DataFrame, part_width: int = 1_000_000) -> None:
+def merge_rentals(spark: SparkSession, target: str, delivery: DataFrame, part_width: int = 50_000_000) -> None:
     """Merge one delivery of rental rows into the current-state table."""
     upsert_latest(
         spark, target, delivery.select(*RENTAL_COLUMNS), "rental_id", ["last_update"], part_width

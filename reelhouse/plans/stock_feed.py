@@ -239,27 +239,22 @@ def load_stock_items(
     With ``dates`` only those dates' landed files are read.  Returns the
     silver items of all dates.
     """
-    landed = read_landed(spark, raw_root, dates)
+    # The landed files are read once and the items parsed once; every
+    # output below is written from these kept frames.
+    landed = read_landed(spark, raw_root, dates).persist(StorageLevel.MEMORY_AND_DISK)
     items, element_rejects, response_rejects = split_items(landed)
+    items = items.persist(StorageLevel.MEMORY_AND_DISK)
     write_dated(items, layer_path(root, BRONZE, table))
     write_dated(response_rejects, f"{root.rstrip('/')}/rejects/stock_responses")
     write_dated(element_rejects, f"{root.rstrip('/')}/rejects/stock_elements")
 
-    bronze = spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, BRONZE, table))
-    loaded = items.select("load_date").distinct()
-    fresh = bronze.join(F.broadcast(loaded), "load_date", "left_semi") if dates is None else (
-        bronze.where(F.col("load_date").isin(*[F.lit(d).cast("date") for d in dates]))
-    )
-    silver = distinct_rows(fresh.select(*ITEM_COLUMNS))
+    # Silver: the bronze rows of the loaded dates (exactly ``items``), each
+    # distinct row once within its date.
+    silver = distinct_rows(items.select(*ITEM_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     write_dated(silver, layer_path(root, SILVER, table))
-
-    silver_all = spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table))
-    written = (
-        silver_all.join(F.broadcast(loaded), "load_date", "left_semi")
-        if dates is None
-        else silver_all.where(F.col("load_date").isin(*[F.lit(d).cast("date") for d in dates]))
-    )
-    warehouse.replace_dates(written.select(*ITEM_COLUMNS), table)
+    warehouse.replace_dates(silver, table)
+    for kept in (silver, items, landed):
+        kept.unpersist()
     return spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table)).select(
         *ITEM_COLUMNS
     )

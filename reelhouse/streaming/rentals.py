@@ -28,7 +28,7 @@ DAY_COLUMNS = ["day", "rental_count", "returned_count"]
 def start_current_rentals(
     spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
     max_files_per_trigger: int | None = None, trigger_once: bool = True,
-    part_width: int = 1_000_000,
+    part_width: int = 50_000_000,
 ):
     """Upsert the rental stream into ``target`` by rental_id."""
 
@@ -70,7 +70,7 @@ def _day_deltas(spark: SparkSession, batch: DataFrame, current: str, part_width:
 def start_rentals_per_day(
     spark: SparkSession, source: str, schema: StructType, root: str, checkpoint: str,
     max_files_per_trigger: int | None = None, trigger_once: bool = True,
-    part_width: int = 1_000_000,
+    part_width: int = 50_000_000,
 ):
     """Keep ``<root>/day_counts`` (and ``<root>/current`` it is derived
     from) up to date from the rental stream."""
