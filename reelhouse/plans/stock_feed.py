@@ -106,7 +106,10 @@ def land_drops(drops: DataFrame, raw_root: str) -> DataFrame:
     mode = "dynamic" if path_exists(spark, log_path) else "static"
     # Both writes read the same fetches; keep them instead of computing
     # the latest fetch per pair twice.
-    clustered = counted.repartition(*FETCH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    # An explicit task count keeps adaptive execution from merging the
+    # small input into one task that writes every folder in turn.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clustered = counted.repartition(tasks, *FETCH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     (
         clustered.select("body", *FETCH_KEY)
         .write.mode("overwrite")

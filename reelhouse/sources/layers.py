@@ -27,13 +27,17 @@ def write_dated(df: DataFrame, path: str, date_col: str = "load_date") -> None:
     """Replace only the dates present in ``df``; other dates stay untouched.
 
     Rows are clustered by date before the write so each date folder gets
-    files from few tasks instead of one small file per task.  A folder that
+    files from few tasks instead of one small file per task.  The number of
+    write tasks is given explicitly (the shuffle partition setting):
+    adaptive execution would otherwise merge a small input into one task
+    that writes every date's file in turn.  A folder that
     does not exist yet is written with a plain overwrite, which skips the
     per-date staging and renaming of dynamic overwrite.
     """
     mode = "dynamic" if path_exists(df.sparkSession, path) else "static"
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(date_col)
+        df.repartition(tasks, date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(date_col)
