@@ -116,7 +116,15 @@ class RentalTables:
     @property
     def current_rentals(self) -> DataFrame:
         """Latest version of each rental (rows equal in rental_id and
-        last_update are copies, so any one of them is the row)."""
+        last_update are copies, so any one of them is the row).
+
+        Deriving it shuffles all rental rows by rental_id.  A caller that
+        keeps the current-state table up to date (see
+        ``plans.current_rentals.merge_rentals``) passes it as the frame
+        ``current_rentals`` and every report reads it directly.
+        """
+        if "current_rentals" in self._frames:
+            return self._frames["current_rentals"]
         return latest_per_key(self.rentals, ["rental_id"], ["last_update"])
 
     @property

@@ -24,3 +24,16 @@ CASES = [
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, tables_dir, report, sql):
     assert_same(report(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_reports_read_a_kept_current_state_table(spark, tables_dir, scratch_dir):
+    from reelhouse.plans.current_rentals import merge_rentals, read_current_rentals
+    from reelhouse.sources.tables import RentalTables, read_table
+
+    merge_rentals(spark, f"{scratch_dir}/current", read_table(spark, tables_dir, "rentals"))
+    names = ["films", "inventory", "film_categories", "categories", "payments", "rentals"]
+    frames = {n: read_table(spark, tables_dir, n) for n in names}
+    frames["current_rentals"] = read_current_rentals(spark, f"{scratch_dir}/current")
+    kept = RentalTables(spark, frames=frames)
+    assert_same(r.top_revenue_category(kept), duck(tables_dir), r.TOP_REVENUE_CATEGORY_SQL)
+    assert_same(r.revenue_per_category(kept), duck(tables_dir), r.REVENUE_PER_CATEGORY_SQL)
