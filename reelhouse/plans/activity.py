@@ -556,3 +556,53 @@ select * from (
              when return_date < rental_date then 'return_before_start' end as reason
     from cur) where reason is not null
 """
+
+
+@on_tables
+def category_monthly_rentals(t: RentalTables) -> DataFrame:
+    """Per calendar month of rental start and category name: current
+    rentals, how many are returned, and their returned hours.
+
+    Rentals are summed per (copy, month), then per (film, month), before
+    the fan-out to the film's distinct categories.
+    """
+    per_copy = t.current_rentals.groupBy(
+        "inventory_id", F.trunc("rental_date", "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("return_date").alias("returned"),
+        sum_micros(elapsed_micros("rental_date", "return_date")).alias("micros"),
+    )
+    per_film = (
+        per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("film_id", "month")
+        .agg(F.sum("n").alias("n"), F.sum("returned").alias("returned"), F.sum("micros").alias("micros"))
+    )
+    categories = t.categories.select("category_id", F.col("name").alias("category_name"))
+    return (
+        per_film.join(t.category_links, "film_id")
+        .join(categories, "category_id")
+        .groupBy("month", "category_name")
+        .agg(
+            F.sum("n").cast("bigint").alias("rental_count"),
+            F.sum("returned").cast("bigint").alias("returned_count"),
+            F.sum("micros").alias("micros"),
+        )
+        .select(
+            "month", "category_name", "rental_count", "returned_count",
+            micros_to_hours("micros").alias("returned_hours"),
+        )
+    )
+
+
+CATEGORY_MONTHLY_RENTALS_SQL = f"""
+with {CURRENT_RENTALS_CTE}
+select cast(date_trunc('month', r.rental_date) as date) as month, c.name as category_name,
+       count(*) as rental_count, count(r.return_date) as returned_count,
+       cast(sum(epoch_us(r.return_date) - epoch_us(r.rental_date)) as double) / 3600000000.0
+         as returned_hours
+from cur r join inventory i on i.inventory_id = r.inventory_id
+join (select distinct film_id, category_id from film_categories) fc on fc.film_id = i.film_id
+join categories c on c.category_id = fc.category_id
+group by 1, 2
+"""

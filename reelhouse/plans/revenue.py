@@ -195,3 +195,38 @@ join addresses a on a.address_id = c.address_id
 join cities ci on ci.city_id = a.city_id
 group by ci.country
 """
+
+
+@on_tables
+def actor_revenue(t: RentalTables) -> DataFrame:
+    """Payment revenue of the films each actor appears in, per actor id
+    (known actors only).  A payment counts once for every distinct actor of
+    its film; payments are summed per film before meeting the cast."""
+    return (
+        payments_per_film(t)
+        .join(t.cast_links, "film_id")
+        .join(t.actors.select("actor_id"), "actor_id", "left_semi")
+        .groupBy("actor_id")
+        .agg(
+            F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+            F.sum("payment_count").cast("bigint").alias("payment_count"),
+            F.count(F.lit(1)).alias("films"),
+        )
+    )
+
+
+ACTOR_REVENUE_SQL = f"""
+with {CURRENT_RENTALS_CTE}, {PAYMENTS_ONCE_CTE},
+per_film as (
+    select i.film_id, sum(p.amount) as revenue, count(*) as payments
+    from pay p join cur r on r.rental_id = p.rental_id
+    join inventory i on i.inventory_id = r.inventory_id
+    group by i.film_id
+)
+select fa.actor_id, cast(sum(pf.revenue) as decimal(18,2)) as revenue,
+       sum(pf.payments) as payment_count, count(*) as films
+from per_film pf
+join (select distinct actor_id, film_id from film_actors) fa on fa.film_id = pf.film_id
+where fa.actor_id in (select actor_id from actors)
+group by fa.actor_id
+"""

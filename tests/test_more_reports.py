@@ -41,6 +41,8 @@ CASES = [
     (v.orphan_payments, v.ORPHAN_PAYMENTS_SQL),
     (v.revenue_per_film, v.REVENUE_PER_FILM_SQL),
     (v.revenue_by_country, v.REVENUE_BY_COUNTRY_SQL),
+    (a.category_monthly_rentals, a.CATEGORY_MONTHLY_RENTALS_SQL),
+    (v.actor_revenue, v.ACTOR_REVENUE_SQL),
 ]
 
 
