@@ -14,8 +14,14 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for.  AQE re-plans joins from runtime sizes
 # (broadcasting a side only when its measured size is under the threshold,
 # sort-merge otherwise) and splits skewed shuffle partitions, which matters
-# because one renter holds a large share of all rentals.
+# because one renter holds a large share of all rentals.  Streaming state
+# (the payment ids already counted) lives in RocksDB on local disk with
+# changelog checkpoints, not in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,14 +42,20 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data.
 
     This is the session's checkpoint directory.  A cluster names one through
-    ``spark.checkpoint.dir`` (or ``setCheckpointDir``); only when none is set,
-    as in local runs and tests, a fresh local folder is taken.
+    ``spark.checkpoint.dir`` (or ``setCheckpointDir``).  Only a local
+    session without one (local runs and tests) gets a fresh local folder; on
+    a cluster a missing setting is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelhouse-"))
+        if configured is None:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+            configured = tempfile.mkdtemp(prefix="reelhouse-")
+        sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return current
 
