@@ -7,7 +7,10 @@ each micro-batch's rows that win against the stored state add +1 at their
 day and -1 at the day of the row they replace, so a newer version moves its
 rental and a repeat adds nothing.  The day table holds one row per day and
 is rewritten whole; it records the last micro-batch applied, so a replayed
-micro-batch does not count twice.
+micro-batch does not count twice.  A day table that is missing or was left
+half-written (no ``_SUCCESS`` marker) while the current-state table exists
+is rebuilt from the current-state table, which does not hold the replayed
+micro-batch yet, before that micro-batch is applied.
 """
 
 from __future__ import annotations
@@ -80,12 +83,14 @@ def start_rentals_per_day(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         previous = None
-        if path_exists(session, counts):
+        if path_exists(session, f"{counts}/_SUCCESS"):
             previous = session.read.parquet(counts)
             applied = previous.agg(F.max("applied_batch")).first()[0]
             if applied is not None and applied >= batch_id:
                 merge_rentals(session, current, batch, part_width)
                 return
+        elif path_exists(session, current):
+            previous = day_counts_of(session.read.parquet(current))
         deltas = _day_deltas(session, batch, current, part_width)
         if previous is not None:
             deltas = deltas.unionByName(
@@ -107,6 +112,14 @@ def start_rentals_per_day(
     return run(writer, trigger_once)
 
 
+def day_counts_of(current_rentals: DataFrame) -> DataFrame:
+    """The per-day table computed from a current-state rentals table."""
+    return current_rentals.groupBy(F.to_date("rental_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("rental_count"),
+        F.count("return_date").alias("returned_count"),
+    )
+
+
 def read_day_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/day_counts").select(*DAY_COLUMNS)
 

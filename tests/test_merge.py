@@ -43,3 +43,22 @@ def test_untouched_ranges_are_not_rewritten(spark, scratch_dir):
     merge_rentals(spark, target, spark.createDataFrame([_row(2, 2)], SCHEMA), part_width=10)
     assert {p: os.path.getmtime(p) for p in glob.glob(f"{target}/key_range=2/*.parquet")} == stamp
     assert read_current_rentals(spark, target).count() == 3
+
+
+def test_day_counts_recover_from_a_lost_table(spark, scratch_dir):
+    import shutil
+
+    from reelhouse.streaming.rentals import read_day_counts, start_rentals_per_day
+
+    rows = [_row(1, 1), _row(2, 1, returned=False), _row(1, 4, returned=False)]
+    source, root = f"{scratch_dir}/source", f"{scratch_dir}/state"
+    spark.createDataFrame(rows[:2], SCHEMA).write.mode("append").parquet(source)
+    start_rentals_per_day(spark, source, spark.createDataFrame([], SCHEMA).schema, root,
+                          f"{scratch_dir}/checkpoint", part_width=10).awaitTermination()
+    # The day table is lost (made by this test run); the next batch rebuilds it.
+    shutil.rmtree(f"{root}/day_counts")
+    spark.createDataFrame(rows[2:], SCHEMA).write.mode("append").parquet(source)
+    start_rentals_per_day(spark, source, spark.createDataFrame([], SCHEMA).schema, root,
+                          f"{scratch_dir}/checkpoint", part_width=10).awaitTermination()
+    got = [tuple(r) for r in read_day_counts(spark, root).collect()]
+    assert got == [(dt.date(2024, 1, 1), 2, 0)]
