@@ -606,3 +606,62 @@ join (select distinct film_id, category_id from film_categories) fc on fc.film_i
 join categories c on c.category_id = fc.category_id
 group by 1, 2
 """
+
+
+@on_tables
+def film_availability_gaps(t: RentalTables, horizon: str | None = None) -> DataFrame:
+    """Calendar days on which every copy of a film was out on a rental.
+
+    A copy is out on every calendar day from its rental's start day to its
+    return day, both included; an open rental is out until ``horizon``
+    (default: the day of the latest rental start in the data).  Rentals
+    returned before they start are left out.  Each rental becomes one row
+    per day out (a few days on average), repeated (copy, day) pairs are
+    dropped map-side, and copies out per (film, day) are compared with the
+    film's copies.
+    """
+    rentals = t.current_rentals
+    end_day = (
+        F.lit(horizon).cast("date")
+        if horizon is not None
+        else rentals.agg(F.max(F.to_date("rental_date"))).scalar()
+    )
+    spans = rentals.select(
+        "inventory_id",
+        F.to_date("rental_date").alias("start"),
+        F.coalesce(F.to_date("return_date"), end_day).alias("end"),
+    ).where(F.col("end") >= F.col("start"))
+    days_out = spans.select(
+        "inventory_id", F.explode(F.sequence("start", "end")).alias("day")
+    ).distinct()
+    copies = t.inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    out = (
+        days_out.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("film_id", "day")
+        .agg(F.count(F.lit(1)).alias("out"))
+    )
+    return out.join(copies, "film_id").where(F.col("out") == F.col("copies")).select(
+        "film_id", "day", "copies"
+    )
+
+
+FILM_AVAILABILITY_GAPS_SQL = f"""
+with {CURRENT_RENTALS_CTE},
+h as (select max(cast(rental_date as date)) as d from cur),
+spans as (
+    select inventory_id, cast(rental_date as date) as s,
+           coalesce(cast(return_date as date), (select d from h)) as e
+    from cur
+),
+days as (
+    select distinct inventory_id, cast(unnest(generate_series(s, e, interval 1 day)) as date) as day
+    from spans where e >= s
+),
+copies as (select film_id, count(*) as copies from inventory group by film_id),
+o as (
+    select i.film_id, d.day, count(*) as n
+    from days d join inventory i on i.inventory_id = d.inventory_id
+    group by 1, 2
+)
+select o.film_id, o.day, c.copies from o join copies c using (film_id) where o.n = c.copies
+"""

@@ -230,3 +230,47 @@ join (select distinct actor_id, film_id from film_actors) fa on fa.film_id = pf.
 where fa.actor_id in (select actor_id from actors)
 group by fa.actor_id
 """
+
+
+@on_tables
+def renter_lifetime_value(t: RentalTables, accuracy: int = 10_000) -> DataFrame:
+    """Per renter: rentals, amount paid, months with a rental, first and
+    last rental, and the percentile (0-99) of the amount paid among the
+    renters of the same store.
+
+    Percentiles come from 99 cut points per store found by
+    ``percentile_approx`` (quantile summaries merged across tasks, rank
+    error at most 1/``accuracy`` of the store's renters); the cut table has
+    99 values per store and is joined back, so a store holding a large share
+    of all renters is never sorted in one task.  A renter's percentile is
+    the number of cut points at or below its amount.
+    """
+    rentals = t.current_rentals.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_distinct(F.trunc("rental_date", "month")).alias("active_months"),
+        F.min("rental_date").alias("first_rental"),
+        F.max("rental_date").alias("last_rental"),
+    )
+    paid = t.payments_once.groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    renters = (
+        t.renters.select("customer_id", "store_id")
+        .join(rentals, "customer_id", "left")
+        .join(paid, "customer_id", "left")
+        .select(
+            "customer_id", "store_id",
+            F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
+            _money("paid").alias("total_paid"),
+            F.coalesce("active_months", F.lit(0)).cast("bigint").alias("active_months"),
+            "first_rental", "last_rental",
+        )
+    )
+    levels = [i / 100 for i in range(1, 100)]
+    cuts = renters.groupBy("store_id").agg(
+        F.percentile_approx(F.col("total_paid").cast("double"), levels, accuracy).alias("cuts")
+    )
+    value = F.col("total_paid").cast("double")
+    return renters.join(cuts, "store_id").select(
+        "customer_id", "store_id", "rentals", "total_paid", "active_months",
+        "first_rental", "last_rental",
+        F.size(F.filter("cuts", lambda c: c <= value)).cast("int").alias("store_percentile"),
+    )

@@ -43,6 +43,7 @@ CASES = [
     (v.revenue_by_country, v.REVENUE_BY_COUNTRY_SQL),
     (a.category_monthly_rentals, a.CATEGORY_MONTHLY_RENTALS_SQL),
     (v.actor_revenue, v.ACTOR_REVENUE_SQL),
+    (a.film_availability_gaps, a.FILM_AVAILABILITY_GAPS_SQL),
 ]
 
 
@@ -57,3 +58,18 @@ def test_quarantine_matches_sql(spark, tables_dir, scratch_dir):
     clean = spark.read.parquet(f"{scratch_dir}/clean_rentals")
     current = a.rental_hours(spark, tables_dir).count()
     assert clean.count() + got.count() == current
+
+
+def test_lifetime_value_percentiles_follow_exact_ranks(spark, tables_dir):
+    rows = v.renter_lifetime_value(spark, tables_dir).collect()
+    by_store: dict = {}
+    for r in rows:
+        by_store.setdefault(r.store_id, []).append(float(r.total_paid))
+    assert len(rows) == duck(tables_dir).execute("select count(*) from renters").fetchone()[0]
+    for r in rows:
+        amounts = by_store[r.store_id]
+        n = len(amounts)
+        at_or_below = sum(1 for x in amounts if x <= float(r.total_paid)) / n
+        below = sum(1 for x in amounts if x < float(r.total_paid)) / n
+        # the percentile lies between the exact shares below and at or below
+        assert below * 100 - 2 <= r.store_percentile <= at_or_below * 100 + 1
