@@ -7,7 +7,6 @@ import datetime as dt
 import random
 from collections import defaultdict, deque
 
-import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
