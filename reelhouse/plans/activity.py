@@ -9,7 +9,7 @@ Elapsed time is kept in exact microseconds until one final division.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.time import (
@@ -608,17 +608,15 @@ group by 1, 2
 """
 
 
-@on_tables
-def film_availability_gaps(t: RentalTables, horizon: str | None = None) -> DataFrame:
-    """Calendar days on which every copy of a film was out on a rental.
+def _copy_days_out(t: RentalTables, horizon: str | None) -> DataFrame:
+    """Distinct (inventory_id, day) pairs of days a copy was out.
 
     A copy is out on every calendar day from its rental's start day to its
     return day, both included; an open rental is out until ``horizon``
     (default: the day of the latest rental start in the data).  Rentals
     returned before they start are left out.  Each rental becomes one row
-    per day out (a few days on average), repeated (copy, day) pairs are
-    dropped map-side, and copies out per (film, day) are compared with the
-    film's copies.
+    per day out (a few days on average) and repeated pairs are dropped
+    map-side.
     """
     rentals = t.current_rentals
     end_day = (
@@ -631,9 +629,21 @@ def film_availability_gaps(t: RentalTables, horizon: str | None = None) -> DataF
         F.to_date("rental_date").alias("start"),
         F.coalesce(F.to_date("return_date"), end_day).alias("end"),
     ).where(F.col("end") >= F.col("start"))
-    days_out = spans.select(
+    return spans.select(
         "inventory_id", F.explode(F.sequence("start", "end")).alias("day")
     ).distinct()
+
+
+@on_tables
+def film_availability_gaps(t: RentalTables, horizon: str | None = None) -> DataFrame:
+    """Calendar days on which every copy of a film was out on a rental.
+
+    A copy is out from its rental's start day to its return day, both
+    included; an open rental until ``horizon`` (default: the day of the
+    latest rental start).  Copies out per (film, day) are compared with the
+    film's copies.
+    """
+    days_out = _copy_days_out(t, horizon)
     copies = t.inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
     out = (
         days_out.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -665,3 +675,72 @@ o as (
 )
 select o.film_id, o.day, c.copies from o join copies c using (film_id) where o.n = c.copies
 """
+
+
+@on_tables
+def store_daily_occupancy(t: RentalTables, horizon: str | None = None) -> DataFrame:
+    """Per store and calendar day with a copy out: copies out, the store's
+    copies, and the share out.  Days out are counted as in
+    ``film_availability_gaps``."""
+    copies = t.inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    out = (
+        _copy_days_out(t, horizon)
+        .join(t.inventory.select("inventory_id", "store_id"), "inventory_id")
+        .groupBy("store_id", "day")
+        .agg(F.count(F.lit(1)).alias("copies_out"))
+    )
+    return out.join(copies, "store_id").select(
+        "store_id", "day", "copies_out", "copies",
+        (F.col("copies_out") / F.col("copies")).alias("occupancy"),
+    )
+
+
+STORE_DAILY_OCCUPANCY_SQL = f"""
+with {CURRENT_RENTALS_CTE},
+h as (select max(cast(rental_date as date)) as d from cur),
+spans as (
+    select inventory_id, cast(rental_date as date) as s,
+           coalesce(cast(return_date as date), (select d from h)) as e
+    from cur
+),
+days as (
+    select distinct inventory_id, cast(unnest(generate_series(s, e, interval 1 day)) as date) as day
+    from spans where e >= s
+),
+copies as (select store_id, count(*) as copies from inventory group by store_id),
+o as (
+    select i.store_id, d.day, count(*) as n
+    from days d join inventory i on i.inventory_id = d.inventory_id
+    group by 1, 2
+)
+select o.store_id, o.day, o.n as copies_out, c.copies, o.n / c.copies as occupancy
+from o join copies c using (store_id)
+"""
+
+
+@on_tables
+def renter_rental_gaps(t: RentalTables) -> DataFrame:
+    """Per renter with a rental: distinct days with a rental start and the
+    longest stretch of days between two consecutive such days (NULL with
+    one day only).
+
+    Rentals are reduced to distinct (renter, day) pairs before the window,
+    so a renter's window holds at most one row per calendar day however
+    many rentals the renter has.
+    """
+    days = t.current_rentals.select("customer_id", F.to_date("rental_date").alias("day")).distinct()
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w)))
+    return gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rental_days"),
+        F.max("gap").cast("int").alias("longest_gap_days"),
+    )
+
+
+RENTER_RENTAL_GAPS_SQL = f"""
+with {CURRENT_RENTALS_CTE},
+d as (select distinct customer_id, cast(rental_date as date) as day from cur),
+g as (select customer_id, day - lag(day) over (partition by customer_id order by day) as gap from d)
+select customer_id, count(*) as rental_days, cast(max(gap) as integer) as longest_gap_days
+from g group by customer_id
+"""

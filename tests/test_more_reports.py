@@ -44,6 +44,8 @@ CASES = [
     (a.category_monthly_rentals, a.CATEGORY_MONTHLY_RENTALS_SQL),
     (v.actor_revenue, v.ACTOR_REVENUE_SQL),
     (a.film_availability_gaps, a.FILM_AVAILABILITY_GAPS_SQL),
+    (a.store_daily_occupancy, a.STORE_DAILY_OCCUPANCY_SQL),
+    (a.renter_rental_gaps, a.RENTER_RENTAL_GAPS_SQL),
 ]
 
 
