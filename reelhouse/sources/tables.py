@@ -55,13 +55,19 @@ class RentalTables:
         self.spark = spark
         self.root = root
         self._frames = dict(frames or {})
+        self._read: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """The named table.  A table read from the folder is read once and
+        the same frame is handed out again, so its files are listed and its
+        schema is resolved once per report."""
         if name in self._frames:
             return self._frames[name]
         if self.root is None:
             raise KeyError(f"no frame given for table {name!r}")
-        return read_table(self.spark, self.root, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
     # raw tables
     @property
