@@ -37,3 +37,11 @@ def test_reports_read_a_kept_current_state_table(spark, tables_dir, scratch_dir)
     kept = RentalTables(spark, frames=frames)
     assert_same(r.top_revenue_category(kept), duck(tables_dir), r.TOP_REVENUE_CATEGORY_SQL)
     assert_same(r.revenue_per_category(kept), duck(tables_dir), r.REVENUE_PER_CATEGORY_SQL)
+
+
+def test_source_query_scan(spark, tables_dir):
+    from reelhouse.plans.source_queries import SOURCE_QUERY_SCAN_SQL, source_query_scan
+
+    got = source_query_scan(spark, tables_dir)
+    assert got.columns == ["city_id", "city", "country", "addresses_in_use", "renters", "active_renters"]
+    assert_same(got, duck(tables_dir), SOURCE_QUERY_SCAN_SQL)
