@@ -82,8 +82,8 @@ def land_drops(drops: DataFrame, raw_root: str) -> DataFrame:
     """Land the counted fetch of each (warehouse, date) under the raw zone.
 
     ``<raw>/bodies/load_date=D/warehouse_id=W/`` holds one text file with the
-    body byte for byte (one row per file, so no line end is added) and
-    ``<raw>/fetches`` the fetch's id, time and status.  Only the
+    body byte for byte, followed by the one line end Spark's text writer
+    adds to every row (``read_landed`` removes it), and ``<raw>/fetches`` the fetch's id, time and status.  Only the
     (date, warehouse) folders of the given fetches are replaced, and a fetch
     older than the one already landed for its pair is ignored, so landing
     deliveries in any order leaves the latest fetch in place.
@@ -136,7 +136,9 @@ def read_landed(
     With ``dates`` only those load-date folders are listed and read.
     """
     root = raw_root.rstrip("/")
-    bodies = spark.read.option("wholetext", "true").text(f"{root}/bodies")
+    # One row per file, the file's whole text (``wholetext`` must be given
+    # to ``text`` itself, which otherwise sets it to false).
+    bodies = spark.read.text(f"{root}/bodies", wholetext=True)
     log = spark.read.parquet(f"{root}/fetches")
     if dates is not None:
         wanted = [F.lit(d).cast("date") for d in dates]
@@ -145,7 +147,8 @@ def read_landed(
     bodies = bodies.select(
         F.col("warehouse_id").cast("bigint").alias("warehouse_id"),
         F.col("load_date").cast("date").alias("load_date"),
-        F.col("value").alias("body"),
+        # the file is the body plus the writer's line end
+        F.expr("substr(value, 1, length(value) - 1)").alias("body"),
     )
     log = log.select(
         F.col("warehouse_id").cast("bigint").alias("warehouse_id"),

@@ -83,3 +83,14 @@ def test_feed_health_days_add_up(spark, tables_dir):
     health = s.stock_feed_health(_drops(spark, tables_dir)).collect()
     for r in health:
         assert r.data_days + r.no_data_days + r.empty_days + r.rejected_days == r.days
+
+
+def test_landing_keeps_any_body_exactly(spark, scratch_dir):
+    import datetime as dt
+
+    # made-up bodies for the test: empty, line breaks inside and at the end
+    bodies = ["", "[]\n", '[{"product_id": 1,\n "date": "2024-01-01"}]', "\n\n<html>\r\n</html>\n"]
+    rows = [(i, i, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 5), 200, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "drop_id bigint, warehouse_id bigint, load_date date, received_at timestamp_ntz, http_status int, body string")
+    landed = {r.warehouse_id: r.body for r in s.land_drops(df, f"{scratch_dir}/raw").collect()}
+    assert landed == dict(enumerate(bodies))
