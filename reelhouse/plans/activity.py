@@ -744,3 +744,45 @@ g as (select customer_id, day - lag(day) over (partition by customer_id order by
 select customer_id, count(*) as rental_days, cast(max(gap) as integer) as longest_gap_days
 from g group by customer_id
 """
+
+
+@on_tables
+def category_rating_mix(t: RentalTables) -> DataFrame:
+    """Current rentals per category name and film rating, and each rating's
+    share of the category's rentals.
+
+    Rentals are counted per film before the fan-out to the film's distinct
+    categories, so one row per film meets the bridge table.  The share is
+    taken over the (category, rating) rows left after the aggregate, a set
+    bounded by categories times ratings.  A NULL rating is a group of its
+    own.
+    """
+    per_film = rentals_per_film(t).join(t.films.select("film_id", "rating"), "film_id")
+    categories = t.categories.select("category_id", F.col("name").alias("category_name"))
+    counts = (
+        per_film.join(t.category_links, "film_id")
+        .join(categories, "category_id")
+        .groupBy("category_name", "rating")
+        .agg(F.sum("rental_count").cast("bigint").alias("rental_count"))
+    )
+    in_category = Window.partitionBy("category_name")
+    return counts.select(
+        "category_name", "rating", "rental_count",
+        (F.col("rental_count") / F.sum("rental_count").over(in_category)).alias("share"),
+    )
+
+
+CATEGORY_RATING_MIX_SQL = f"""
+with {CURRENT_RENTALS_CTE},
+n as (
+    select c.name as category_name, f.rating, count(*) as rental_count
+    from cur r join inventory i on i.inventory_id = r.inventory_id
+    join films f on f.film_id = i.film_id
+    join (select distinct film_id, category_id from film_categories) fc on fc.film_id = i.film_id
+    join categories c on c.category_id = fc.category_id
+    group by 1, 2
+)
+select category_name, rating, rental_count,
+       rental_count / sum(rental_count) over (partition by category_name) as share
+from n
+"""

@@ -232,6 +232,39 @@ group by fa.actor_id
 """
 
 
+@on_tables
+def staff_store_revenue(t: RentalTables) -> DataFrame:
+    """Payments taken per calendar month, staff member and store of the
+    paying renter: count and revenue.
+
+    Payments count once per payment_id and are summed per (renter, staff,
+    month) before the join with renters, so a staff member or renter
+    holding a large share of all payments is collapsed map-side.  Payments
+    by renters missing from the renters table drop out; a NULL staff_id is
+    a group of its own.
+    """
+    per_renter = t.payments_once.groupBy(
+        "customer_id", "staff_id", F.trunc("payment_date", "month").alias("month")
+    ).agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("n"))
+    return (
+        per_renter.join(t.renters.select("customer_id", "store_id"), "customer_id")
+        .groupBy("month", "staff_id", "store_id")
+        .agg(
+            F.sum("n").cast("bigint").alias("payment_count"),
+            F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+        )
+    )
+
+
+STAFF_STORE_REVENUE_SQL = f"""
+with {PAYMENTS_ONCE_CTE}
+select cast(date_trunc('month', p.payment_date) as date) as month, p.staff_id, c.store_id,
+       count(*) as payment_count, cast(sum(p.amount) as decimal(18,2)) as revenue
+from pay p join renters c on c.customer_id = p.customer_id
+group by 1, 2, 3
+"""
+
+
 @on_tables
 def renter_lifetime_value(t: RentalTables, accuracy: int = 10_000) -> DataFrame:
     """Per renter: rentals, amount paid, months with a rental, first and

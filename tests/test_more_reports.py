@@ -46,6 +46,8 @@ CASES = [
     (a.film_availability_gaps, a.FILM_AVAILABILITY_GAPS_SQL),
     (a.store_daily_occupancy, a.STORE_DAILY_OCCUPANCY_SQL),
     (a.renter_rental_gaps, a.RENTER_RENTAL_GAPS_SQL),
+    (a.category_rating_mix, a.CATEGORY_RATING_MIX_SQL),
+    (v.staff_store_revenue, v.STAFF_STORE_REVENUE_SQL),
 ]
 
 
