@@ -10,6 +10,8 @@ directory, so lineage stays short and a lost executor costs one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,19 +49,23 @@ group by 1, 2 having count(*) >= 2
 
 
 @on_tables
-def actor_costar_components(t: RentalTables, max_rounds: int = 100) -> DataFrame:
+def actor_costar_components(t: RentalTables, max_rounds: int | None = None) -> DataFrame:
     """Connected groups of actors; the group id is its smallest actor_id.
 
     Min-label propagation over the bipartite links: each film takes the
     smallest label of its actors, each actor the smallest label of its
     films.  A round costs two joins and two aggregations over the links and
     the loop stops when no label changed; the number of rounds is bounded by
-    the graph's diameter.
+    the graph's diameter.  ``max_rounds`` (default: no limit) guards against
+    a runaway job: labels still changing after that many rounds raise an
+    error rather than return unfinished groups.
     """
     shared_root(t.spark)
     links = t.cast_links.checkpoint()
     labels = links.select("actor_id").distinct().withColumn("label", F.col("actor_id")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = itertools.count(1)
+    while True:
+        round_no = next(rounds)
         film_label = links.join(labels, "actor_id").groupBy("film_id").agg(
             F.min("label").alias("label")
         )
@@ -75,6 +81,8 @@ def actor_costar_components(t: RentalTables, max_rounds: int = 100) -> DataFrame
         labels = new
         if changed == 0:
             break
+        if max_rounds is not None and round_no >= max_rounds:
+            raise RuntimeError(f"actor groups still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "actor_id", F.col("label").alias("component_id"), "component_size"
@@ -82,10 +90,14 @@ def actor_costar_components(t: RentalTables, max_rounds: int = 100) -> DataFrame
 
 
 @on_tables
-def actor_separation(t: RentalTables, source_actor: int | None = None, max_rounds: int = 100) -> DataFrame:
+def actor_separation(
+    t: RentalTables, source_actor: int | None = None, max_hops: int | None = None
+) -> DataFrame:
     """Fewest shared-film steps from ``source_actor`` to every reachable
     actor (breadth-first search over the links).  Without a source the
-    smallest actor_id in the links is used.
+    smallest actor_id in the links is used.  ``max_hops`` (default: no
+    limit) stops the search after that many steps, leaving out actors
+    further away.
 
     Each round expands the frontier's films not seen before, then their
     actors not seen before; visited actors and films are kept as
@@ -102,7 +114,8 @@ def actor_separation(t: RentalTables, source_actor: int | None = None, max_round
     visited = start.checkpoint()
     frontier = start
     seen_films = spark.createDataFrame([], "film_id bigint")
-    for hop in range(1, max_rounds + 1):
+    hops = itertools.count(1) if max_hops is None else range(1, max_hops + 1)
+    for hop in hops:
         films = (
             links.join(frontier.select("actor_id"), "actor_id", "left_semi")
             .select("film_id")

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 from collections import defaultdict, deque
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -78,6 +79,33 @@ def test_separation_of_unlinked_actor(spark, tables_dir):
     assert [(r.actor_id, r.hops) for r in got] == [(-5, 0)]
 
 
+def _chain(spark, actors: int) -> RentalTables:
+    """Made-up cast list: film i links actor i and actor i+1, so the graph
+    is one path of ``actors`` actors."""
+    rows = [(a, f, dt.datetime(2020, 1, 1)) for f in range(actors - 1) for a in (f, f + 1)]
+    links = spark.createDataFrame(rows, "actor_id bigint, film_id bigint, last_update timestamp")
+    return RentalTables(spark, frames={"film_actors": links})
+
+
+def test_components_of_a_long_path_run_to_the_end(spark):
+    got = costars.actor_costar_components(_chain(spark, 14)).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {(0, 14)}
+    assert len(got) == 14
+
+
+def test_components_cut_short_raise(spark):
+    with pytest.raises(RuntimeError):
+        costars.actor_costar_components(_chain(spark, 14), max_rounds=3)
+
+
+def test_separation_along_a_path(spark):
+    got = {r.actor_id: r.hops for r in costars.actor_separation(_chain(spark, 14), source_actor=0).collect()}
+    assert got == {a: a for a in range(14)}
+    near = {r.actor_id: r.hops
+            for r in costars.actor_separation(_chain(spark, 14), source_actor=0, max_hops=3).collect()}
+    assert near == {0: 0, 1: 1, 2: 2, 3: 3}
+
+
 def test_distinct_renters_within_five_percent(spark, tables_dir):
     exact = dict(duck(tables_dir).execute(estimates.APPROX_DISTINCT_RENTERS_EXACT_SQL).fetchall())
     got = {r.film_id: r.renters
