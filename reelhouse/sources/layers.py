@@ -9,6 +9,8 @@ overwrite, so a rerun for one date replaces that date and nothing else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -26,9 +28,13 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def write_dated(df: DataFrame, path: str, date_col: str = "load_date") -> None:
     """Replace only the dates present in ``df``; other dates stay untouched.
 
-    Rows are clustered by date before the write so each date folder gets
-    files from few tasks instead of one small file per task.  The number of
-    write tasks is given explicitly (the shuffle partition setting):
+    Rows are range-partitioned on the date and a hash of the row before the
+    write.  The range bounds come from a sample, so a date holding a large
+    share of all rows is split over several write tasks, while small dates
+    share one task and get few files instead of one small file per task.
+    The hash is of the row's values, so a retried task gets the same rows.
+    The number of write tasks is given explicitly (the shuffle partition
+    setting):
     adaptive execution would otherwise merge a small input into one task
     that writes every date's file in turn.  A folder that
     does not exist yet is written with a plain overwrite, which skips the
@@ -37,7 +43,7 @@ def write_dated(df: DataFrame, path: str, date_col: str = "load_date") -> None:
     mode = "dynamic" if path_exists(df.sparkSession, path) else "static"
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(tasks, date_col)
+        df.repartitionByRange(tasks, date_col, _row_hash(df, date_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(date_col)
@@ -45,6 +51,17 @@ def write_dated(df: DataFrame, path: str, date_col: str = "load_date") -> None:
     )
 
 
+def _row_hash(df: DataFrame, date_col: str):
+    """A deterministic hash of the row's plain-typed columns (maps and
+    variants cannot be hashed; nested values are left out too)."""
+    unhashable = (MapType, VariantType, ArrayType, StructType)
+    cols = [
+        f.name for f in df.schema.fields
+        if f.name != date_col and not isinstance(f.dataType, unhashable)
+    ]
+    return F.xxhash64(*cols) if cols else F.lit(0)
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
