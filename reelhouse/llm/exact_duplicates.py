@@ -61,5 +61,5 @@ def without_exact_duplicates(
     )
     sha: Column = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
     return docs.join(
-        dropped, (docs[id_col] == F.col("dropped_id")) & (sha == F.col("dropped_sha")), "left_anti"
+        dropped, (docs[id_col] == dropped["dropped_id"]) & (sha == dropped["dropped_sha"]), "left_anti"
     )

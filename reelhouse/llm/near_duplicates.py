@@ -260,4 +260,4 @@ def without_near_duplicates(
     dropped = found.where(F.col(id_col) != F.col("component_id")).select(
         F.col(id_col).alias("dropped_id")
     )
-    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from reelhouse.llm.decontamination import benchmark_overlap
 from reelhouse.llm.exact_duplicates import exact_duplicates
 from reelhouse.llm.near_duplicates import simhash_near_duplicates
+from reelhouse.llm.packing import pack_documents
+from reelhouse.llm.quality import fit_quality, with_quality
 from reelhouse.llm.sharding import shard_documents
+from reelhouse.llm.toxicity import fit_toxicity, with_toxicity
 from reelhouse.session import work_dir
 
 SHARDS = 24
+SEQUENCE_BYTES = 8192
+KEEP_FROM = 0.3
+TOXIC_FROM = 0.5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +74,54 @@ def document_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         "overlap.contaminated",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document.  A fifth of the ids is never learnt
+    from; ``predicted`` is 1 from a score of 0.3."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    return with_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= KEEP_FROM).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with the chain's probabilities: low quality first, then
+    toxic, the two judgements that the labels hold."""
+    labels = _table(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    chain = fit_toxicity(_table(spark, folder, "documents"), labels, ("low_quality", "toxic"))
+    return with_toxicity(docs, chain)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each category, and whether the document is toxic."""
+    return toxicity_scores(spark, _table(spark, folder, "documents"), folder).select(
+        "doc_id",
+        F.col("toxicity.low_quality").alias("low_quality_probability"),
+        F.col("toxicity.toxic").alias("toxic_probability"),
+        (F.col("toxicity.toxic") >= TOXIC_FROM).alias("toxic"),
+    )
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Sequences of 8192 bytes for a byte-level model: a document's UTF-8
+    bytes and one end mark.  Texts equal but for case and blanks are one
+    duplicate cluster."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return pack_documents(
+        docs,
+        SEQUENCE_BYTES,
+        length=F.octet_length(text) + 1,
+        source=F.col("source"),
+        cluster=F.md5(F.regexp_replace(F.lower(F.trim(text)), "\\s+", " ")),
+    )
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document piece with its training sequence."""
+    return packed(_table(spark, folder, "documents"))
