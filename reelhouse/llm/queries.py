@@ -14,6 +14,7 @@ from reelhouse.llm.exact_duplicates import exact_duplicates
 from reelhouse.llm.near_duplicates import simhash_near_duplicates
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.quality import fit_quality, with_quality
+from reelhouse.llm.repeated_passages import without_repeated_passages
 from reelhouse.llm.sharding import shard_documents
 from reelhouse.llm.toxicity import fit_toxicity, with_toxicity
 from reelhouse.session import work_dir
@@ -41,6 +42,18 @@ def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(_table(spark, folder, "documents"), keep="largest")
 
 
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from each document because a document with a smaller id
+    holds the same 50 bytes, and a digest of what is left."""
+    return without_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """24 shards of nearly equal bytes; ``slot`` is the place in the shard.
     The slot map is stored under a new folder of the shared work folder."""
