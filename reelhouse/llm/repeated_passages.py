@@ -32,7 +32,8 @@ from reelhouse.session import work_dir
 PASSAGE = 50
 SEED = 20
 PIECE = 1 << 16
-BUCKET_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 PLACE = np.uint64((1 << 21) - 1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -143,7 +144,8 @@ def _bucket_blobs(texts: pd.DataFrame, buckets: int) -> Iterator[tuple[int, byte
     rows["seed"], rows["content"], rows["first"], rows["shape"] = seeds.astype(np.uint32), content, first, shape
     rows["id"] = np.repeat(texts["id"].to_numpy(), length)
     rows["text"] = np.repeat(texts["text_hash"].to_numpy(), length)
-    bucket = ((seeds >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    # mixed once more: anchors are the smallest hashes of their passages
+    bucket = ((_mixed(seeds) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     repeated, _ = settle(rows)
     bucket[repeated] = -1 - (rows["text"][repeated] % buckets)
     order = np.argsort(bucket, kind="stable")
@@ -161,7 +163,9 @@ def settled_runs(docs: DataFrame, bucket_bytes: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(list(_bucket_blobs(batch, buckets)), columns=["bucket", "blob"])
+            number = batch["data"].map(len).cumsum() // SLICE_BYTES
+            for _, part in batch.groupby(number):
+                yield pd.DataFrame(list(_bucket_blobs(part, buckets)), columns=["bucket", "blob"])
 
     def gather(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         rows = np.concatenate([_unpacked(b) for b in group["blob"]])
