@@ -13,6 +13,7 @@ from reelhouse.llm.decontamination import benchmark_overlap
 from reelhouse.llm.exact_duplicates import exact_duplicates
 from reelhouse.llm.near_duplicates import simhash_near_duplicates
 from reelhouse.llm.packing import pack_documents
+from reelhouse.llm.personal_data import KINDS, listed, personal_data
 from reelhouse.llm.quality import fit_quality, with_quality
 from reelhouse.llm.repeated_passages import without_repeated_passages
 from reelhouse.llm.sharding import shard_documents
@@ -42,6 +43,22 @@ def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(_table(spark, folder, "documents"), keep="largest")
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: how many spans of each shape, a digest
+    of their places, and the places of all spans, discovered ones included."""
+    found = personal_data(_table(spark, folder, "documents"))
+    counts = [
+        F.size(F.filter("shaped", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.col("shaped")), 256).alias("base_sha256"),
+        listed(F.concat("shaped", "discovered")).alias("spans"),
+    )
+
+
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from each document because a document with a smaller id
     holds the same 50 bytes, and a digest of what is left."""
