@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import benchmark_overlap
 from reelhouse.llm.exact_duplicates import exact_duplicates
+from reelhouse.llm.licenses import with_licenses
 from reelhouse.llm.near_duplicates import simhash_near_duplicates
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.personal_data import KINDS, listed, personal_data
@@ -59,6 +60,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, with the places of their texts."""
+    found = with_licenses(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")
+
+
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from each document because a document with a smaller id
     holds the same 50 bytes, and a digest of what is left."""
