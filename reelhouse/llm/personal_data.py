@@ -12,6 +12,7 @@ Everything is built from DataFrame functions; no text goes through Python.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,8 +34,11 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
-# A word with a digit or an at sign, without punctuation at its end.
-IDENTIFIER = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S*[^\s\p{Punct}]"
+# Everything from the last match to the end of the next word with a digit or
+# an at sign.
+UP_TO_IDENTIFIER = r"\G[^0-9@]*+[0-9@]\S*+"
+LAST_WORD = r"(?s)\A(?:.*\s)?(.*)\z"
+PUNCTUATION = string.punctuation
 LEAST_IDENTIFIER = 5
 CONTEXT_CHARS = 80
 
@@ -61,11 +65,11 @@ def _context(before: Column) -> Column:
     """The two words right before, lower-cased and with digits as 0; empty
     where there are none."""
     words = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"(?:^|\s)(\S+\s+\S+)\s+\z", 1)
-    return _folded(words)
+    return F.regexp_replace(_folded(words), r"\s+", " ")
 
 
 def _folded(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]", "0"), r"\s+", " ")
+    return F.translate(F.lower(text), "123456789", "000000000")
 
 
 def _matches(text: Column, shape: str, valid: Callable[[Column], Column]) -> Column:
@@ -85,6 +89,25 @@ def _matches(text: Column, shape: str, valid: Callable[[Column], Column]) -> Col
     )
 
 
+def _identifiers(text: Column) -> Column:
+    """Words with a digit or an at sign, without punctuation at their end.
+    ``total`` characters lead from the word before to the end of this one,
+    ``back`` from there to its start."""
+    word = lambda found: F.regexp_extract(found, LAST_WORD, 1)
+    return F.transform(
+        F.transform(
+            F.regexp_extract_all(text, F.lit(UP_TO_IDENTIFIER), F.lit(0)),
+            lambda found: F.struct(found.alias("found"), word(found).alias("word")),
+        ),
+        lambda m: F.struct(
+            F.length(m["found"]).alias("total"),
+            F.length(m["word"]).alias("back"),
+            F.rtrim(m["word"], F.lit(PUNCTUATION)).alias("value"),
+            _context(F.left(m["found"], F.length(m["found"]) - F.length(m["word"]))).alias("context"),
+        ),
+    )
+
+
 def _spans(kind: str, matches: Column) -> Column:
     """The valid matches with their places in the text, in characters."""
     none = F.expr("cast(array() as array<struct<start:int,end:int,kind:string,value:string,context:string>>)")
@@ -129,7 +152,7 @@ def shaped_spans(text: Column) -> Column:
 
 def _word_pairs(text: Column) -> Column:
     """Every two neighbouring words that a third one follows."""
-    words = F.split(F.trim(_folded(text)), " ")
+    words = F.array_remove(F.split(_folded(text), r"\s+"), "")
     pairs = F.greatest(F.size(words) - 2, F.lit(0))
     return F.zip_with(
         F.slice(words, F.lit(1), pairs), F.slice(words, F.lit(2), pairs), lambda a, b: F.concat_ws(" ", a, b)
@@ -213,26 +236,26 @@ def personal_data(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    long_enough = lambda value: F.length(value) >= LEAST_IDENTIFIER
+    long_enough = F.length("m.value") >= LEAST_IDENTIFIER
     path = f"{work_dir(spark, 'personal')}/found"
     texts.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
         shaped_spans(F.col("text")).alias("shaped"),
-        _matches(F.col("text"), IDENTIFIER, long_enough).alias("identifiers"),
+        _identifiers(F.col("text")).alias("identifiers"),
     ).write.parquet(path)
     found = spark.read.parquet(path)
     seeds = found.select(F.explode("shaped").alias("m")).select("m.context", "m.value", "m.kind")
     words = found.select("row", F.posexplode("identifiers").alias("place", "m"))
-    others = words.where("m.valid").select("m.context", "m.value", F.lit(None).cast("string").alias("kind"))
+    others = words.where(long_enough).select("m.context", "m.value", F.lit(None).cast("string").alias("kind"))
     patterns = trusted_patterns(seeds.union(others), texts, least_share, least_values)
     hit_rows = words.join(patterns, F.col("m.context") == patterns["context"], "left_semi").select("row").distinct()
-    end = F.sum(F.col("m.gap") + F.col("m.size")).over(Window.partitionBy("row").orderBy("place"))
+    word_end = F.sum("m.total").over(Window.partitionBy("row").orderBy("place"))
     discovered = (
         words.join(hit_rows, "row", "left_semi")
-        .withColumn("end", end.cast("int"))
-        .where("m.valid")
-        .select("row", (F.col("end") - F.col("m.size")).alias("start"), "end", F.col("m.context").alias("context"))
+        .withColumn("start", (word_end - F.col("m.back")).cast("int"))
+        .where(long_enough)
+        .select("row", "start", (F.col("start") + F.length("m.value")).alias("end"), "m.context")
         .join(patterns, "context")
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "end", "kind")).alias("discovered"))

@@ -48,10 +48,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of each document: how many spans of each shape, a digest
     of their places, and the places of all spans, discovered ones included."""
     found = personal_data(_table(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("shaped", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in KINDS
-    ]
+    kinds = F.col("shaped.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select(
         "doc_id",
         *counts,
