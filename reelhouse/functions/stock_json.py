@@ -19,8 +19,17 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parsed(body: Column | str) -> Column:
-    """The body as a VARIANT, NULL when it is not complete JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as a VARIANT, NULL when it is not complete JSON.
+
+    Parsing stops after the first value, so the body is parsed inside a list,
+    where it has to be the only element, and inside an object, where the field
+    after it has to be reached: text behind the JSON breaks one of the two.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":0}')))
+    complete = (F.size(elements(listed)) == 1) & F.try_variant_get(followed, "$.end", "int").isNotNull()
+    return F.when(complete, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_kind(variant: Column) -> Column:
@@ -52,7 +61,7 @@ def integer_field(element: Column, name: str, digit_strings: bool) -> Column:
     if not digit_strings:
         return as_int
     text = F.try_variant_get(value, "$", "string")
-    as_text = F.when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    as_text = F.when((kind == "STRING") & text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
     return F.coalesce(as_int, as_text)
 
 
@@ -61,7 +70,7 @@ def date_field(element: Column, name: str) -> Column:
     value = _field(element, name)
     text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
     return F.when(
-        text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
+        text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd")
     )
 
 

@@ -17,6 +17,7 @@ from reelhouse.plans import medallion, stock_feed
 from reelhouse.plans.activity import rental_quality_quarantine as _quarantine
 from reelhouse.plans.backup import rental_backup_csv as _backup
 from reelhouse.session import work_dir
+from reelhouse.sources.layers import write_snapshot
 from reelhouse.sources.tables import STORE_TABLES, RentalTables, read_table
 from reelhouse.sources.warehouse import FolderWarehouse
 
@@ -118,8 +119,13 @@ def stock_items_for_date(
     return stock_feed.stock_items_for_date(spark, root, load_date)
 
 
-def stock_drop_rejects(spark: SparkSession, tables_root: str) -> DataFrame:
-    return stock_feed.stock_drop_rejects(_drops(spark, tables_root))
+def stock_drop_rejects(spark: SparkSession, tables_root: str, out_root: str | None = None) -> DataFrame:
+    """Write the rejected fetches with their raw bodies apart from the good
+    items; the written rejects without the bodies."""
+    path = f"{_out(spark, out_root, 'stock-rejects')}/stock_responses"
+    _, _, rejects = stock_feed.split_items(stock_feed.counted_fetches(_drops(spark, tables_root)))
+    write_snapshot(rejects, path)
+    return spark.read.parquet(path).select("drop_id", "warehouse_id", "load_date", "http_status", "reason")
 
 
 def stock_no_data_days(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -786,3 +786,31 @@ select category_name, rating, rental_count,
        rental_count / sum(rental_count) over (partition by category_name) as share
 from n
 """
+
+
+@on_tables
+def cross_store_rentals(t: RentalTables) -> DataFrame:
+    """Rentals per month of copies that another store than the renter's own
+    holds.  Rentals are counted per renter, month and copy's store before the
+    renters' stores are looked up."""
+    per_renter = (
+        t.current_rentals.join(t.inventory.select("inventory_id", F.col("store_id").alias("copy_store_id")), "inventory_id")
+        .groupBy("customer_id", "copy_store_id", F.trunc("rental_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_renter.join(t.renters.select("customer_id", F.col("store_id").alias("renter_store_id")), "customer_id")
+        .where(F.col("renter_store_id") != F.col("copy_store_id"))
+        .groupBy("month", "renter_store_id", "copy_store_id")
+        .agg(F.sum("n").alias("rental_count"))
+    )
+
+
+CROSS_STORE_RENTALS_SQL = f"""
+with {CURRENT_RENTALS_CTE}
+select cast(date_trunc('month', c.rental_date) as date) as month, r.store_id as renter_store_id,
+       i.store_id as copy_store_id, count(*) as rental_count
+from cur c join inventory i using (inventory_id) join renters r using (customer_id)
+where i.store_id <> r.store_id
+group by all
+"""

@@ -275,17 +275,6 @@ def renters_active_inactive_per_city(t: RentalTables) -> DataFrame:
     )
 
 
-RENTERS_ACTIVE_INACTIVE_PER_CITY_SQL = """
-select ci.city_id, ci.city,
-    (select count(*) from renters r join addresses a on a.address_id = r.address_id
-      where a.city_id = ci.city_id and r.active = 1) as active_count,
-    (select count(*) from renters r join addresses a on a.address_id = r.address_id
-      where a.city_id = ci.city_id and r.active = 0) as inactive_count
-from cities ci
-order by inactive_count desc
-"""
-
-
 def _renters_in_a_or_dash_cities(t: RentalTables) -> DataFrame:
     """customer_id, city for renters whose city qualifies (a few cities)."""
     cities = t.cities.where(starts_with_a_or_has_dash("city")).select("city_id", "city")

@@ -307,3 +307,44 @@ def renter_lifetime_value(t: RentalTables, accuracy: int = 10_000) -> DataFrame:
         "first_rental", "last_rental",
         F.size(F.filter("cuts", lambda c: c <= value)).cast("int").alias("store_percentile"),
     )
+
+
+@on_tables
+def film_rate_vs_paid(t: RentalTables) -> DataFrame:
+    """Per film, its rental rate times its paid rentals against what was paid.
+
+    A rental counts once however often it was paid; what all its payments fall
+    short of the rate is a discount, what they exceed it by an overcharge.
+    """
+    per_rental = t.payments_once.groupBy("rental_id").agg(F.sum("amount").alias("amount"))
+    rate, amount = F.col("rental_rate"), F.col("amount")
+    above = F.greatest(amount - rate, F.lit(0)).cast("decimal(18,2)")
+    below = F.greatest(rate - amount, F.lit(0)).cast("decimal(18,2)")
+    return (
+        per_rental.join(t.current_rentals.select("rental_id", "inventory_id"), "rental_id")
+        .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .join(t.films.select("film_id", "title", "rental_rate"), "film_id")
+        .groupBy("film_id", "title", "rental_rate")
+        .agg(
+            F.count(F.lit(1)).alias("paid_rentals"),
+            F.sum(rate).cast("decimal(18,2)").alias("expected"),
+            F.sum(amount).cast("decimal(18,2)").alias("paid"),
+            F.sum(below).cast("decimal(18,2)").alias("discounts"),
+            F.sum(above).cast("decimal(18,2)").alias("overcharges"),
+        )
+    )
+
+
+FILM_RATE_VS_PAID_SQL = f"""
+with {CURRENT_RENTALS_CTE}, {PAYMENTS_ONCE_CTE},
+paid as (
+    select f.film_id, f.title, f.rental_rate, c.rental_id, sum(p.amount) as amount
+    from pay p join cur c using (rental_id) join inventory i using (inventory_id) join films f using (film_id)
+    group by all
+)
+select film_id, title, rental_rate, count(*) as paid_rentals,
+       cast(rental_rate * count(*) as decimal(18,2)) as expected, cast(sum(amount) as decimal(18,2)) as paid,
+       cast(coalesce(sum(rental_rate - amount) filter (amount < rental_rate), 0) as decimal(18,2)) as discounts,
+       cast(coalesce(sum(amount - rental_rate) filter (amount > rental_rate), 0) as decimal(18,2)) as overcharges
+from paid group by film_id, title, rental_rate
+"""

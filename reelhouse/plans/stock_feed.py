@@ -28,7 +28,7 @@ from reelhouse.functions.stock_json import (
     parsed,
 )
 from reelhouse.operators.dedupe import distinct_rows, latest_per_key
-from reelhouse.sources.layers import BRONZE, SILVER, layer_path, path_exists, write_dated
+from reelhouse.sources.layers import BRONZE, SILVER, layer_path, path_exists, read_dated, write_dated
 
 FETCH_KEY = ["warehouse_id", "load_date"]
 FETCH_COLUMNS = ["warehouse_id", "load_date", "drop_id", "received_at", "http_status", "body"]
@@ -240,8 +240,9 @@ def load_stock_items(
     * ``<root>/rejects/stock_responses`` and ``<root>/rejects/stock_elements``.
 
     Every output is partitioned by load_date and written with dynamic
-    partition overwrite: loading a date again replaces that date only, and
-    a date without items (no-data message, '[]', rejects) is not written.
+    partition overwrite: loading a date again replaces that date only.  A date
+    without items (no-data message, '[]', rejects) is not written, and emptied
+    if an earlier load had items; rejects that a later fetch mended go too.
     With ``dates`` only those dates' landed files are read.  Returns the
     silver items of all dates.
     """
@@ -250,26 +251,25 @@ def load_stock_items(
     landed = read_landed(spark, raw_root, dates).persist(StorageLevel.MEMORY_AND_DISK)
     items, element_rejects, response_rejects = split_items(landed)
     items = items.persist(StorageLevel.MEMORY_AND_DISK)
-    write_dated(items, layer_path(root, BRONZE, table))
-    write_dated(response_rejects, f"{root.rstrip('/')}/rejects/stock_responses")
-    write_dated(element_rejects, f"{root.rstrip('/')}/rejects/stock_elements")
+    loaded = landed.select("load_date").distinct()
+    write_dated(items, layer_path(root, BRONZE, table), dates=loaded)
+    write_dated(response_rejects, f"{root.rstrip('/')}/rejects/stock_responses", dates=loaded)
+    write_dated(element_rejects, f"{root.rstrip('/')}/rejects/stock_elements", dates=loaded)
 
     # Silver: the bronze rows of the loaded dates (exactly ``items``), each
     # distinct row once within its date.
     silver = distinct_rows(items.select(*ITEM_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    write_dated(silver, layer_path(root, SILVER, table))
-    warehouse.replace_dates(silver, table)
+    write_dated(silver, layer_path(root, SILVER, table), dates=loaded)
+    warehouse.replace_dates(silver, table, dates=loaded)
     for kept in (silver, items, landed):
         kept.unpersist()
-    return spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table)).select(
-        *ITEM_COLUMNS
-    )
+    return read_dated(spark, layer_path(root, SILVER, table), ITEM_SCHEMA).select(*ITEM_COLUMNS)
 
 
 def stock_items_for_date(spark: SparkSession, root: str, load_date: str, table: str = "stock_items") -> DataFrame:
     """The silver items of one load date (only that date's folder is read)."""
     return (
-        spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table))
+        read_dated(spark, layer_path(root, SILVER, table), ITEM_SCHEMA)
         .where(F.col("load_date") == F.lit(load_date).cast("date"))
         .select(*ITEM_COLUMNS)
     )

@@ -8,6 +8,9 @@ overwrite, so a rerun for one date replaces that date and nothing else.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
@@ -25,9 +28,13 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_dated(df: DataFrame, path: str, date_col: str = "load_date") -> None:
+def write_dated(df: DataFrame, path: str, date_col: str = "load_date", dates: DataFrame | None = None) -> None:
     """Replace only the dates present in ``df``; other dates stay untouched.
 
+    ``dates`` holds the dates that were loaded.  Those that the folder has
+    rows of and ``df`` has not are emptied: one row of NULLs replaces theirs,
+    which ``read_dated`` leaves out.
+
     Rows are range-partitioned on the date and a hash of the row before the
     write.  The range bounds come from a sample, so a date holding a large
     share of all rows is split over several write tasks, while small dates
@@ -41,6 +48,11 @@ def write_dated(df: DataFrame, path: str, date_col: str = "load_date") -> None:
     per-date staging and renaming of dynamic overwrite.
     """
     mode = "dynamic" if path_exists(df.sparkSession, path) else "static"
+    if dates is not None and mode == "dynamic":
+        before = df.sparkSession.read.schema(df.schema).parquet(path).select(date_col).distinct()
+        emptied = dates.select(date_col).distinct().join(before, date_col, "left_semi")
+        emptied = emptied.join(df.select(date_col).distinct(), date_col, "left_anti").checkpoint()
+        df = df.unionByName(emptied, allowMissingColumns=True)
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(tasks, date_col, _row_hash(df, date_col))
@@ -62,6 +74,15 @@ def _row_hash(df: DataFrame, date_col: str):
     return F.xxhash64(*cols) if cols else F.lit(0)
 
 
+def read_dated(
+    spark: SparkSession, path: str, schema: StructType | None = None, date_col: str = "load_date"
+) -> DataFrame:
+    """The rows of a dated folder, without the marks of emptied dates."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    values = [F.col(c).isNotNull() for c in rows.columns if c != date_col]
+    return rows.where(functools.reduce(operator.or_, values))
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

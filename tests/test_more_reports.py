@@ -48,6 +48,8 @@ CASES = [
     (a.renter_rental_gaps, a.RENTER_RENTAL_GAPS_SQL),
     (a.category_rating_mix, a.CATEGORY_RATING_MIX_SQL),
     (v.staff_store_revenue, v.STAFF_STORE_REVENUE_SQL),
+    (v.film_rate_vs_paid, v.FILM_RATE_VS_PAID_SQL),
+    (a.cross_store_rentals, a.CROSS_STORE_RENTALS_SQL),
 ]
 
 

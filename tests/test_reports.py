@@ -15,7 +15,6 @@ CASES = [
     (r.category_revenue_share, r.CATEGORY_REVENUE_SHARE_SQL),
     (r.films_without_copies, r.FILMS_WITHOUT_COPIES_SQL),
     (r.children_top3_first_names, r.CHILDREN_TOP3_FIRST_NAMES_SQL),
-    (r.renters_active_inactive_per_city, r.RENTERS_ACTIVE_INACTIVE_PER_CITY_SQL),
     (r.rented_hours_by_city_category, r.RENTED_HOURS_BY_CITY_CATEGORY_SQL),
     (r.top_category_rented_hours, r.TOP_CATEGORY_RENTED_HOURS_SQL),
 ]
@@ -39,6 +38,23 @@ def test_reports_read_a_kept_current_state_table(spark, tables_dir, scratch_dir)
     assert_same(r.revenue_per_category(kept), duck(tables_dir), r.REVENUE_PER_CATEGORY_SQL)
 
 
+def test_renters_active_inactive_per_city(spark):
+    """Two cities of one name, a city without renters, an unknown address, an
+    address without a city and a NULL flag; all rows are made up."""
+    from reelhouse.sources.tables import RentalTables
+
+    frames = {
+        "cities": spark.createDataFrame([(1, "Alba"), (2, "Alba"), (3, "Brno")], "city_id long, city string"),
+        "addresses": spark.createDataFrame([(10, 1), (11, 1), (20, 2), (40, None)], "address_id long, city_id long"),
+        "renters": spark.createDataFrame(
+            [(1, 10, 1), (2, 10, 0), (3, 11, 1), (4, 20, 0), (5, 20, None), (6, 99, 1), (7, None, 0), (8, 40, 1)],
+            "customer_id long, address_id long, active int",
+        ),
+    }
+    rows = r.renters_active_inactive_per_city(RentalTables(spark, frames=frames)).collect()
+    assert sorted(map(tuple, rows)) == [(1, "Alba", 2, 1), (2, "Alba", 0, 1), (3, "Brno", 0, 0)]
+
+
 def test_source_query_scan(spark, tables_dir):
     from reelhouse.plans.source_queries import SOURCE_QUERY_SCAN_SQL, source_query_scan
 

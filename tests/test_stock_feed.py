@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from reelhouse.plans import stock_feed as s
+from reelhouse.sources.layers import read_dated
 from reelhouse.sources.warehouse import FolderWarehouse
 from tests.compare import assert_same, duck
 
@@ -94,3 +95,42 @@ def test_landing_keeps_any_body_exactly(spark, scratch_dir):
     df = spark.createDataFrame(rows, "drop_id bigint, warehouse_id bigint, load_date date, received_at timestamp_ntz, http_status int, body string")
     landed = {r.warehouse_id: r.body for r in s.land_drops(df, f"{scratch_dir}/raw").collect()}
     assert landed == dict(enumerate(bodies))
+
+
+def _fetches(spark, rows):
+    """Made-up responses: (drop_id, warehouse, day of May 2025, status, body)."""
+    return spark.createDataFrame(
+        [(i, w, f"2025-05-{d:02}", f"2025-06-01 00:00:{i:02}", status, body) for i, w, d, status, body in rows],
+        "drop_id long, warehouse_id long, load_date string, received_at string, http_status int, body string",
+    ).withColumns({"load_date": F.to_date("load_date"), "received_at": F.to_timestamp("received_at")})
+
+
+def test_refetch_removes_what_it_supersedes(spark, scratch_dir):
+    item = '[{"product_id": %d, "date": "2025-05-01"}]'
+    target = FolderWarehouse(spark, f"{scratch_dir}/warehouse")
+
+    def load(rows):
+        s.land_drops(_fetches(spark, rows), f"{scratch_dir}/raw")
+        silver = s.load_stock_items(spark, f"{scratch_dir}/raw", scratch_dir, target)
+        found = sorted((r.load_date.day, r.product_id) for r in silver.collect())
+        for rows in (target.read("stock_items"), read_dated(spark, f"{scratch_dir}/bronze/stock_items")):
+            assert sorted((r.load_date.day, r.product_id) for r in rows.collect()) == found
+        rejects = read_dated(spark, f"{scratch_dir}/rejects/stock_responses").collect()
+        return found, sorted(r.load_date.day for r in rejects)
+
+    first = [(1, 1, 1, 200, item % 5), (2, 1, 2, 200, item % 6), (3, 1, 3, 500, "<html>"), (4, 1, 4, 200, item % 7)]
+    assert load(first) == ([(1, 5), (2, 6), (4, 7)], [3])
+    second = [(5, 1, 1, 200, f'{{"message": "{s.NO_DATA_MESSAGE}"}}'), (6, 1, 2, 200, "[]"), (7, 1, 3, 200, item % 8)]
+    assert load(second) == ([(3, 8), (4, 7)], [])
+
+
+def test_only_complete_json_is_accepted(spark):
+    good = '{"product_id": "105", "date": "2025-05-01"}'
+    bodies = [
+        f"[{good}]", f" [{good}] ", "[]", f"[{good}]<html>", "[] x", "[] []", "1] x", '[],"end":1', f"[{good}", "", None,
+        '[{"product_id": "105\\n", "date": "2025-05-01"}]',
+    ]
+    drops = _fetches(spark, [(i, i, 1, 200, body) for i, body in enumerate(bodies)])
+    assert sorted(r.drop_id for r in s.stock_drop_rejects(drops).collect()) == [3, 4, 5, 6, 7, 8, 9, 10]
+    items = {r.drop_id: r.product_id for r in s.body_items(drops).collect()}
+    assert items == {0: 105, 1: 105, 11: None}
