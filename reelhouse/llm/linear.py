@@ -79,19 +79,37 @@ def fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_out_of_fold(
-    rows: list[Row], labels: np.ndarray, features: int, cost: float, folds: int = 3
+    rows: list[Row],
+    labels: np.ndarray,
+    features: int,
+    cost: float,
+    folds: int = 3,
+    scales: Callable[[list[Row], np.ndarray], np.ndarray] | None = None,
 ) -> tuple[Linear, np.ndarray]:
     """A model of all rows, and for each row the probability given by a model
-    that did not see it.  The curve is fitted on those unseen margins."""
+    that did not see it.  The curve is fitted on those unseen margins.
+
+    ``scales`` gives each feature's weight in the fit, worked out from the
+    rows fitted on alone.
+    """
+
+    def fit(chosen: list[Row], target: np.ndarray) -> np.ndarray:
+        if scales is None:
+            return fit_hinge(chosen, target, features, cost)
+        scale = scales(chosen, target)
+        weights = fit_hinge([(at, values * scale[at]) for at, values in chosen], target, features, cost)
+        weights[:-1] *= scale
+        return weights
+
     margins = np.zeros(len(rows))
     fold = np.arange(len(rows)) % folds
     for k in range(folds):
         inside = np.flatnonzero(fold != k)
-        weights = fit_hinge([rows[i] for i in inside], labels[inside], features, cost)
+        weights = fit([rows[i] for i in inside], labels[inside])
         for i in np.flatnonzero(fold == k):
             margins[i] = weights[rows[i][0]] @ rows[i][1] + weights[-1]
     slope, shift = fit_curve(margins, labels)
-    model = Linear(fit_hinge(rows, labels, features, cost), slope, shift)
+    model = Linear(fit(rows, labels), slope, shift)
     return model, np.array([model.probability(m) for m in margins])
 
 

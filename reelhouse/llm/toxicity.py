@@ -11,6 +11,7 @@ from __future__ import annotations
 import pickle
 import zlib
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,11 +33,22 @@ def word_features(text: str | None, chained: int) -> np.ndarray:
 
 
 def _row(at: np.ndarray, earlier: list[float]) -> Row:
-    """Word indicators of length one, and the earlier probabilities."""
-    return (
-        np.concatenate((np.arange(len(earlier)), at)),
-        np.concatenate((earlier, np.full(len(at), 1 / np.sqrt(max(1, len(at)))))),
-    )
+    """Word indicators, and the earlier probabilities."""
+    return np.concatenate((np.arange(len(earlier)), at)), np.concatenate((earlier, np.ones(len(at))))
+
+
+def word_scales(rows: list[Row], labels: np.ndarray, chained: int, smoothing: float = 10.0) -> np.ndarray:
+    """How far each word's share of labelled texts is from the usual share, as
+    a log ratio.  Rare words are drawn to the usual share, so a few telling
+    words are not lost among the many that a long text holds by chance."""
+    seen, labelled = np.zeros(WORD_FEATURES + chained), np.zeros(WORD_FEATURES + chained)
+    for (at, _), label in zip(rows, labels):
+        seen[at] += 1
+        labelled[at] += label
+    usual = np.clip(labels.mean(), 0.001, 0.999)
+    scale = np.abs(np.log((labelled + smoothing * usual) / (seen + smoothing) / usual))
+    scale[:chained] = 1
+    return scale
 
 
 @dataclass(frozen=True)
@@ -59,7 +71,7 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_rows: int = 8000,
-    cost: float = 30.0,
+    cost: float = 0.1,
 ) -> ToxicityChain:
     """Fit the chain over the 0/1 columns ``categories`` of ``labels``, in
     that order, on at most ``sample_rows`` labelled documents."""
@@ -74,6 +86,7 @@ def fit_toxicity(
                 sample[category].to_numpy(),
                 WORD_FEATURES + len(categories),
                 cost,
+                scales=partial(word_scales, chained=len(categories)),
             )
             models.append(model)
             earlier = [before + [p] for before, p in zip(earlier, unseen.tolist())]
