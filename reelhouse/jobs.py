@@ -91,14 +91,23 @@ def stock_drops_landing(spark: SparkSession, tables_root: str, out_root: str | N
 
 
 def stock_items_daily_load(
-    spark: SparkSession, tables_root: str, out_root: str | None = None, warehouse=None
+    spark: SparkSession, tables_root: str, out_root: str | None = None, warehouse=None,
+    load_dates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Land the fetches, then load every date's items through bronze,
-    silver and warehouse; the silver items read back."""
+    """Land the fetches, then load their items through bronze, silver and
+    warehouse; the silver items of all dates read back.
+
+    A daily run names its ``load_dates`` (yyyy-mm-dd): only their fetches are
+    landed and only their folders read and rewritten.  Without them every
+    date is loaded.
+    """
     root = _out(spark, out_root, "stock-load")
-    stock_feed.land_drops(_drops(spark, tables_root), f"{root}/raw")
+    drops = _drops(spark, tables_root)
+    if load_dates is not None:
+        drops = drops.where(F.col("load_date").isin([F.lit(d).cast("date") for d in load_dates]))
+    stock_feed.land_drops(drops, f"{root}/raw")
     return stock_feed.load_stock_items(
-        spark, f"{root}/raw", root, _warehouse(spark, root, warehouse)
+        spark, f"{root}/raw", root, _warehouse(spark, root, warehouse), dates=load_dates
     )
 
 

@@ -35,12 +35,16 @@ def touched_rows(
     spark: SparkSession, target: str, delivery: DataFrame, key: str, part_width: int
 ) -> DataFrame | None:
     """Target rows in the key ranges the delivery touches (None if the
-    target does not exist yet).  The range filter reaches the scan as a
-    partition filter."""
+    target does not exist yet).  The touched ranges, each of ``part_width``
+    ids and so few, are read from the delivery first and reach the scan as
+    literal partition filters."""
     if not path_exists(spark, target):
         return None
-    parts = delivery.select(key_range(key, part_width).alias(PART_COLUMN)).distinct()
-    return spark.read.parquet(target).join(parts, PART_COLUMN, "left_semi")
+    touched = [r[0] for r in delivery.select(key_range(key, part_width)).distinct().collect()]
+    wanted = F.col(PART_COLUMN).isin([r for r in touched if r is not None])
+    if None in touched:
+        wanted = wanted | F.col(PART_COLUMN).isNull()
+    return spark.read.parquet(target).where(wanted)
 
 
 def upsert_latest(
@@ -52,7 +56,11 @@ def upsert_latest(
     part_width: int = 50_000_000,
 ) -> None:
     """Merge ``delivery`` into ``target``: per key the row greatest in
-    ``order`` wins; rows tied on it must be copies of each other."""
+    ``order`` wins; rows tied on it must be copies of each other.
+
+    Rows are dealt to write tasks by range and key, so a range that takes
+    most of a delivery is written by several tasks.
+    """
     shared_root(spark)  # makes sure a checkpoint directory is set
     columns = delivery.columns
     newest = latest_per_key(delivery, [key], order).withColumn(
@@ -64,7 +72,7 @@ def upsert_latest(
     )
     (
         merged.checkpoint()
-        .repartition(PART_COLUMN)
+        .repartitionByRange(PART_COLUMN, key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PART_COLUMN)

@@ -67,19 +67,22 @@ def returned_micros_per_film(t: RentalTables, renters: DataFrame | None = None)
 
     ``micros`` is the exact total of (return_date - rental_date) in
     microseconds over the group's rentals, NULL when every one is open.
-    With ``renters`` (customer_id plus grouping columns) the rentals are
-    first limited to those renters and grouped by their columns too.
+    With ``renters`` (customer_id plus grouping columns) only those renters'
+    rentals count, grouped by their columns too.  Rentals are summed per
+    renter and copy before they meet the renters, so a renter with very many
+    rentals brings one row per copy to the join.
     """
     rentals = t.current_rentals.select(
         "inventory_id", "customer_id", elapsed_micros("rental_date", "return_date").alias("m")
     )
+    keys = ["inventory_id"] if renters is None else ["inventory_id", "customer_id"]
+    per_copy = rentals.groupBy(*keys).agg(
+        sum_micros("m").alias("micros"), F.count(F.lit(1)).alias("rentals")
+    )
     extra: list[str] = []
     if renters is not None:
         extra = [c for c in renters.columns if c != "customer_id"]
-        rentals = rentals.join(renters, "customer_id")
-    per_copy = rentals.groupBy("inventory_id", *extra).agg(
-        sum_micros("m").alias("micros"), F.count(F.lit(1)).alias("rentals")
-    )
+        per_copy = per_copy.join(renters, "customer_id")
     return (
         per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("film_id", *extra)

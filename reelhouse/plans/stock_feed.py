@@ -133,13 +133,19 @@ def read_landed(
 ) -> DataFrame:
     """The landed fetches, one row per (warehouse, date), body unchanged.
 
-    With ``dates`` only those load-date folders are listed and read.
+    With ``dates`` (yyyy-mm-dd) only those load-date folders are listed and
+    read; dates that never landed give no rows.
     """
     root = raw_root.rstrip("/")
+
+    def folders(name: str) -> list[str]:
+        found = [f"{root}/{name}/load_date={d}" for d in dates or ()]
+        return [path for path in found if path_exists(spark, path)] or [f"{root}/{name}"]
+
     # One row per file, the file's whole text (``wholetext`` must be given
     # to ``text`` itself, which otherwise sets it to false).
-    bodies = spark.read.text(f"{root}/bodies", wholetext=True)
-    log = spark.read.parquet(f"{root}/fetches")
+    bodies = spark.read.option("basePath", f"{root}/bodies").text(folders("bodies"), wholetext=True)
+    log = spark.read.option("basePath", f"{root}/fetches").parquet(*folders("fetches"))
     if dates is not None:
         wanted = [F.lit(d).cast("date") for d in dates]
         bodies = bodies.where(F.col("load_date").isin(*wanted))

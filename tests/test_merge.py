@@ -62,3 +62,23 @@ def test_day_counts_recover_from_a_lost_table(spark, scratch_dir):
                           f"{scratch_dir}/checkpoint", part_width=10).awaitTermination()
     got = [tuple(r) for r in read_day_counts(spark, root).collect()]
     assert got == [(dt.date(2024, 1, 1), 2, 0)]
+
+
+def test_a_merge_reads_touched_ranges_and_splits_a_large_one(spark, scratch_dir):
+    import glob
+
+    from reelhouse.operators.merge import touched_rows
+
+    target = f"{scratch_dir}/current"
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small data would be merged into one task
+    try:
+        merge_rentals(spark, target, spark.createDataFrame([_row(i, 1) for i in range(400)], SCHEMA), part_width=300)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(glob.glob(f"{target}/key_range=0/*.parquet")) > 1
+    old = touched_rows(spark, target, spark.createDataFrame([_row(350, 2)], SCHEMA), "rental_id", 300)
+    assert sorted(r.rental_id for r in old.collect()) == list(range(300, 400))
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    assert "(key_range" in plan.split("PartitionFilters: [")[1].split("]")[0]

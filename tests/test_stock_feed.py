@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from reelhouse import jobs
 from reelhouse.plans import stock_feed as s
 from reelhouse.sources.layers import read_dated
 from reelhouse.sources.warehouse import FolderWarehouse
@@ -134,3 +135,20 @@ def test_only_complete_json_is_accepted(spark):
     assert sorted(r.drop_id for r in s.stock_drop_rejects(drops).collect()) == [3, 4, 5, 6, 7, 8, 9, 10]
     items = {r.drop_id: r.product_id for r in s.body_items(drops).collect()}
     assert items == {0: 105, 1: 105, 11: None}
+
+
+def test_a_daily_run_loads_its_dates_only(spark, tables_dir, scratch_dir):
+    dates = [r[0] for r in _drops(spark, tables_dir).select("load_date").distinct().orderBy("load_date").take(2)]
+    first, second = (d.isoformat() for d in dates)
+    jobs.stock_items_daily_load(spark, tables_dir, scratch_dir, load_dates=[first])
+    assert os.listdir(f"{scratch_dir}/raw/bodies").count(f"load_date={second}") == 0
+    got = jobs.stock_items_daily_load(spark, tables_dir, scratch_dir, load_dates=[second])
+    read = s.read_landed(spark, f"{scratch_dir}/raw", [second])
+    assert {r[0] for r in read.select("load_date").distinct().collect()} == {dates[1]}
+    assert s.read_landed(spark, f"{scratch_dir}/raw", ["1999-01-01"]).count() == 0
+    every = jobs.stock_items_daily_load(spark, tables_dir, f"{scratch_dir}/every")
+    assert_same_rows(got, every.where(F.col("load_date").isin(dates)))
+
+
+def assert_same_rows(left, right):
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
