@@ -32,11 +32,13 @@ class Linear:
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30))))
 
 
-def fit_hinge(rows: list[Row], labels: np.ndarray, features: int, cost: float, passes: int = 30) -> np.ndarray:
+def fit_hinge(rows: list[Row], labels: np.ndarray, features: int, cost: float, passes: int = 60) -> np.ndarray:
     """L2-regularised hinge-loss weights by dual coordinate descent.
 
     One dual variable per row, between 0 and its cost, is set to its optimum
-    at a time.  The rarer class costs more, so that both count alike.
+    at a time.  The rarer class costs more, so that both count alike.  A pass
+    over all rows is followed by passes over those that still move; the fit
+    ends when a pass over all rows moves none.
     """
     sign = np.where(labels > 0, 1.0, -1.0)
     share = np.where(labels > 0, (labels > 0).mean(), (labels <= 0).mean())
@@ -44,9 +46,10 @@ def fit_hinge(rows: list[Row], labels: np.ndarray, features: int, cost: float, p
     weights, dual = np.zeros(features + 1), np.zeros(len(rows))
     curvature = np.array([v @ v + 1 for _, v in rows])
     order = np.random.default_rng(7)
+    turn = np.arange(len(rows))
     for _ in range(passes):
-        largest = 0.0
-        for i in order.permutation(len(rows)):
+        moving = []
+        for i in order.permutation(turn):
             at, values = rows[i]
             slack = sign[i] * (weights[at] @ values + weights[-1]) - 1
             new = min(max(dual[i] - slack / curvature[i], 0.0), most[i])
@@ -54,10 +57,15 @@ def fit_hinge(rows: list[Row], labels: np.ndarray, features: int, cost: float, p
                 step = (new - dual[i]) * sign[i]
                 weights[at] += step * values
                 weights[-1] += step
-                largest = max(largest, abs(step) / most[i])
+                if abs(step) >= 1e-3 * most[i]:
+                    moving.append(i)
                 dual[i] = new
-        if largest < 1e-3:
+        if moving:
+            turn = np.array(moving)
+        elif len(turn) == len(rows):
             break
+        else:
+            turn = np.arange(len(rows))
     return weights
 
 
