@@ -41,6 +41,7 @@ LAST_WORD = r"(?s)\A(?:.*\s)?(.*)\z"
 PUNCTUATION = string.punctuation
 LEAST_IDENTIFIER = 5
 CONTEXT_CHARS = 80
+FILTER_WORDS = 4096
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -159,6 +160,21 @@ def _word_pairs(text: Column) -> Column:
     )
 
 
+def _maybe_in(known: DataFrame, value: Column) -> Column:
+    """True for every ``context`` of ``known`` and for few other values: a test
+    of hashed bits, of one size however many there are."""
+    bit_of = lambda text: F.pmod(F.xxhash64(text), F.lit(FILTER_WORDS * 64))
+    in_word = F.call_function("shiftleft", F.lit(1).cast("long"), (bit_of(F.col("context")) % 64).cast("int"))
+    words = [0] * FILTER_WORDS
+    for word, bits in (
+        known.groupBy(F.floor(bit_of(F.col("context")) / 64)).agg(F.bit_or(in_word)).collect()  # one row per word
+    ):
+        words[word] = bits
+    listed = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")
+    word = F.element_at(listed, F.floor(bit_of(value) / 64).cast("int") + 1)
+    return F.getbit(word, (bit_of(value) % 64).cast("int")) == 1
+
+
 def trusted_patterns(mentions: DataFrame, texts: DataFrame, least_share: float, least_values: int) -> DataFrame:
     """``context, kind`` of the patterns that lead to personal data.
 
@@ -179,9 +195,10 @@ def trusted_patterns(mentions: DataFrame, texts: DataFrame, least_share: float,
     )
     supported.select("context").write.parquet(f"{folder}/supported")
     supported = spark.read.parquet(f"{folder}/supported")
+    # counted before the join, so that a common pair is one row per task
     places = (
         texts.select(F.explode(_word_pairs(F.col("text"))).alias("context"))
-        .join(supported, "context")
+        .where(_maybe_in(supported, F.col("context")))
         .groupBy("context")
         .agg(F.count(F.lit(1)).alias("places"))
     )
