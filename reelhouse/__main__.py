@@ -24,7 +24,7 @@ REPORT_MODULES = (reports, catalog, activity, revenue, costars, estimates, model
 JOB_NAMES = (
     "store_tables_to_bronze", "silver_distinct_tables", "silver_to_warehouse",
     "medallion_all_tables", "stock_drops_landing", "stock_items_daily_load",
-    "stock_items_for_date", "stock_drop_rejects", "stock_no_data_days", "stock_body_items",
+    "stock_items_for_date", "stock_day_run", "stock_drop_rejects", "stock_no_data_days", "stock_body_items",
     "stock_outs_per_product", "stock_out_streaks", "stock_feed_health", "rental_backup_csv",
     "rental_quality_quarantine",
 )

@@ -128,6 +128,44 @@ def stock_items_for_date(
     return stock_feed.stock_items_for_date(spark, root, load_date)
 
 
+def stock_day_run(
+    spark: SparkSession, tables_root: str, load_date: str | None = None,
+    out_root: str | None = None, warehouse=None,
+) -> DataFrame:
+    """The daily run: load one date through raw zone, bronze, silver and
+    warehouse, and report how each warehouse's counted fetch turned out.
+
+    ``outcome`` is 'no_data', 'rejected' or 'loaded'; ``items`` are the rows
+    that the warehouse table then holds.  Other dates stay untouched.  Without
+    a date the earliest fetched load date is used.
+    """
+    root = _out(spark, out_root, "stock-day")
+    drops = _drops(spark, tables_root)
+    if load_date is None:
+        load_date = drops.agg(F.min("load_date")).first()[0].isoformat()
+    target = _warehouse(spark, root, warehouse)
+    stock_items_daily_load(spark, tables_root, root, target, load_dates=[load_date])
+    day = F.col("load_date") == F.lit(load_date).cast("date")
+    outcome = (
+        F.when(stock_feed.has_no_data_message("body"), "no_data")
+        .when(stock_feed.reject_reason(F.col("http_status"), F.col("body")).isNotNull(), "rejected")
+        .otherwise("loaded")
+    )
+    fetched = stock_feed.counted_fetches(drops.where(day)).select(
+        "warehouse_id", "drop_id", outcome.alias("outcome")
+    )
+    loaded = (
+        target.read("stock_items", schema=stock_feed.ITEM_SCHEMA)
+        .where(day)
+        .groupBy("warehouse_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    items = F.when(F.col("outcome") == "loaded", F.coalesce("n", F.lit(0))).otherwise(0)
+    return fetched.join(loaded, "warehouse_id", "left").select(
+        "warehouse_id", "drop_id", "outcome", items.cast("bigint").alias("items")
+    )
+
+
 def stock_drop_rejects(spark: SparkSession, tables_root: str, out_root: str | None = None) -> DataFrame:
     """Write the rejected fetches with their raw bodies apart from the good
     items; the written rejects without the bodies."""

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.session import shared_root
 
 
-def connected_components(links: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+def connected_components(
+    links: DataFrame, left: str = "left", right: str = "right", max_rounds: int | None = None
+) -> DataFrame:
     """Each linked node with the smallest node it can reach.
 
     ``links`` holds one link per row between the nodes in ``left`` and
@@ -19,7 +23,8 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
     its smaller ones, on the smallest neighbour.  Long chains halve each
     time, so the number of rounds grows with the logarithm of the group size
     and not with its diameter.  Each round is checkpointed in the session's
-    shared checkpoint folder; a lost executor costs one round.
+    shared checkpoint folder; a lost executor costs one round.  ``max_rounds``
+    (default: no limit) raises an error rather than return unfinished groups.
     """
     shared_root(links.sparkSession)
     a, b = F.col(left), F.col(right)
@@ -30,12 +35,14 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
         .checkpoint()
     )
     seen = None
-    while True:
+    for done in itertools.count():
         state = edges.agg(
             F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.hash("high", "low"))
         ).first()
         if state == seen or state[0] == 0:
             break
+        if max_rounds is not None and done >= max_rounds:
+            raise RuntimeError(f"groups still changing after {max_rounds} rounds")
         seen = state
         edges = _hang_smaller(_hang_larger(edges)).checkpoint()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(

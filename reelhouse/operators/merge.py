@@ -54,21 +54,24 @@ def upsert_latest(
     key: str,
     order: Sequence[str],
     part_width: int = 50_000_000,
+    keep_versions: bool = False,
 ) -> None:
     """Merge ``delivery`` into ``target``: per key the row greatest in
-    ``order`` wins; rows tied on it must be copies of each other.
+    ``order`` wins; rows tied on it must be copies of each other.  With
+    ``keep_versions`` the other rows stay too, copies of each once.
 
     Rows are dealt to write tasks by range and key, so a range that takes
     most of a delivery is written by several tasks.
     """
     shared_root(spark)  # makes sure a checkpoint directory is set
     columns = delivery.columns
-    newest = latest_per_key(delivery, [key], order).withColumn(
+    one_row_of = [key, *order] if keep_versions else [key]
+    newest = latest_per_key(delivery, one_row_of, order).withColumn(
         PART_COLUMN, key_range(key, part_width)
     )
     old = touched_rows(spark, target, delivery, key, part_width)
     merged = newest if old is None else latest_per_key(
-        old.select(*columns, PART_COLUMN).unionByName(newest), [key], order
+        old.select(*columns, PART_COLUMN).unionByName(newest), one_row_of, order
     )
     (
         merged.checkpoint()

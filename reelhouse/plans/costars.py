@@ -15,6 +15,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.components import connected_components
 from reelhouse.session import shared_root
 from reelhouse.sources.tables import RentalTables, on_tables
 
@@ -52,41 +53,24 @@ group by 1, 2 having count(*) >= 2
 def actor_costar_components(t: RentalTables, max_rounds: int | None = None) -> DataFrame:
     """Connected groups of actors; the group id is its smallest actor_id.
 
-    Min-label propagation over the bipartite links: each film takes the
-    smallest label of its actors, each actor the smallest label of its
-    films.  A round costs two joins and two aggregations over the links and
-    the loop stops when no label changed; the number of rounds is bounded by
-    the graph's diameter.  ``max_rounds`` (default: no limit) guards against
-    a runaway job: labels still changing after that many rounds raise an
-    error rather than return unfinished groups.
+    Every actor is linked to the smallest actor of each of its films, one link
+    per cast entry, and the links are contracted in a number of rounds that
+    grows with the logarithm of the longest chain.  ``max_rounds`` (default: no
+    limit) raises an error rather than return unfinished groups.
     """
     shared_root(t.spark)
-    links = t.cast_links.checkpoint()
-    labels = links.select("actor_id").distinct().withColumn("label", F.col("actor_id")).checkpoint()
-    rounds = itertools.count(1)
-    while True:
-        round_no = next(rounds)
-        film_label = links.join(labels, "actor_id").groupBy("film_id").agg(
-            F.min("label").alias("label")
-        )
-        new = (
-            links.join(film_label, "film_id")
-            .groupBy("actor_id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "actor_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-        if max_rounds is not None and round_no >= max_rounds:
-            raise RuntimeError(f"actor groups still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "actor_id", F.col("label").alias("component_id"), "component_size"
+    cast = t.cast_links.checkpoint()
+    first = cast.groupBy("film_id").agg(F.min("actor_id").alias("first_actor"))
+    groups = connected_components(
+        cast.join(first, "film_id"), "actor_id", "first_actor", max_rounds=max_rounds
+    )
+    named = (
+        cast.select("actor_id").distinct()
+        .join(groups, F.col("actor_id") == F.col("node"), "left")
+        .select("actor_id", F.coalesce("component", "actor_id").alias("component_id"))
     )
+    sizes = named.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return named.join(sizes, "component_id").select("actor_id", "component_id", "component_size")
 
 
 @on_tables

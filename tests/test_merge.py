@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from reelhouse.plans.current_rentals import RENTAL_COLUMNS, merge_rentals, read_current_rentals
+from reelhouse.plans.current_rentals import (
+    RENTAL_COLUMNS,
+    RENTAL_HISTORY_SQL,
+    merge_rental_history,
+    merge_rentals,
+    read_current_rentals,
+    read_rental_history,
+)
+from tests.compare import assert_same, duck
 
 SCHEMA = (
     "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
@@ -32,6 +40,20 @@ def test_latest_wins_across_ranges_and_replays(spark, scratch_dir):
     assert read_current_rentals(spark, target).columns == RENTAL_COLUMNS
 
 
+def test_history_places_late_states_between_their_neighbours(spark, scratch_dir):
+    target = f"{scratch_dir}/states"
+    for days in ([5, 1], [3], [5, 1]):  # day 3 arrives late, the first delivery twice
+        merge_rental_history(spark, target, spark.createDataFrame([_row(1, d) for d in days], SCHEMA), part_width=10)
+    got = sorted((r.valid_from.day, r.valid_to and r.valid_to.day) for r in read_rental_history(spark, target).collect())
+    assert got == [(2, 4), (4, 6), (6, None)]
+
+
+def test_history_equals_its_statement(spark, tables_dir, scratch_dir):
+    rentals = spark.read.parquet(f"{tables_dir}/rentals.parquet")
+    merge_rental_history(spark, f"{scratch_dir}/states", rentals)
+    assert_same(read_rental_history(spark, f"{scratch_dir}/states"), duck(tables_dir), RENTAL_HISTORY_SQL)
+
+
 def test_untouched_ranges_are_not_rewritten(spark, scratch_dir):
     import glob
     import os

@@ -125,6 +125,26 @@ def test_refetch_removes_what_it_supersedes(spark, scratch_dir):
     assert load(second) == ([(3, 8), (4, 7)], [])
 
 
+def test_a_day_run_reports_each_warehouse(spark, scratch_dir):
+    item = '{"product_id": %d, "date": "2025-05-01"}'
+    no_data = f'{{"message": "{s.NO_DATA_MESSAGE}"}}'
+
+    def run(rows, name):
+        _fetches(spark, rows).write.parquet(f"{scratch_dir}/{name}/stock_drops.parquet")
+        report = jobs.stock_day_run(spark, f"{scratch_dir}/{name}", "2025-05-01", f"{scratch_dir}/out")
+        return {r.warehouse_id: (r.drop_id, r.outcome, r["items"]) for r in report.collect()}
+
+    first = [
+        (1, 1, 1, 200, f"[{item % 5}, {item % 5}, {item % 6}]"), (2, 2, 1, 404, no_data), (3, 3, 1, 500, "<html>"),
+        (4, 4, 1, 200, "[]"), (5, 5, 2, 200, f"[{item % 7}]"),
+    ]
+    assert run(first, "first") == {1: (1, "loaded", 2), 2: (2, "no_data", 0), 3: (3, "rejected", 0), 4: (4, "loaded", 0)}
+    again = [*first, (6, 1, 1, 200, no_data)]
+    assert run(again, "again")[1] == (6, "no_data", 0)
+    assert FolderWarehouse(spark, f"{scratch_dir}/out/warehouse").read("stock_items").count() == 0
+    assert run(first[4:], "other") == {}
+
+
 def test_only_complete_json_is_accepted(spark):
     good = '{"product_id": "105", "date": "2025-05-01"}'
     bodies = [
