@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 PLACE = np.uint64((1 << 21) - 1)
 BASE = 0x9E3779B97F4A7C15
+GOLDEN_RATIO = (5**0.5 - 1) / 2
 
 
 @functools.cache
@@ -128,12 +130,12 @@ def settle(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, unsettled & ~repeated
 
 
-def _bucket_blobs(texts: pd.DataFrame, buckets: int) -> Iterator[tuple[int, bytes]]:
+def _bucket_blobs(texts: pd.DataFrame, buckets: int, settled: int) -> Iterator[tuple[int, bytes]]:
     """The runs of some documents, packed per bucket of anchors.
 
     Runs that a smaller id among these documents holds as well are settled
-    here and only pass through, under a negative number; so a passage in a
-    third of all documents reaches its bucket once per batch.
+    here and only pass through, under the negative number ``settled``; so a
+    passage in a third of all documents reaches its bucket once per batch.
     """
     found = [runs_of(np.frombuffer(t, np.uint8)) for t in texts["data"]]
     length = [len(f[0]) for f in found]
@@ -147,7 +149,7 @@ def _bucket_blobs(texts: pd.DataFrame, buckets: int) -> Iterator[tuple[int, byte
     # mixed once more: anchors are the smallest hashes of their passages
     bucket = ((_mixed(seeds) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     repeated, _ = settle(rows)
-    bucket[repeated] = -1 - (rows["text"][repeated] % buckets)
+    bucket[repeated] = settled
     order = np.argsort(bucket, kind="stable")
     rows, bucket = rows[order], bucket[order]
     start = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
@@ -155,17 +157,28 @@ def _bucket_blobs(texts: pd.DataFrame, buckets: int) -> Iterator[tuple[int, byte
         yield int(bucket[a]), _packed(rows[a:b])
 
 
-def settled_runs(docs: DataFrame, bucket_bytes: int) -> DataFrame:
-    """``id, text_hash, first, shape, unsettled`` of the runs that are repeated
-    as a whole or have to be compared.  ``docs``: id, text_hash, data."""
-    total = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    buckets = max(1, round(total / bucket_bytes))
+def bucketed_runs(docs: DataFrame, buckets: int) -> DataFrame:
+    """``bucket, blob`` of all runs.  Settled ones need no company, so they are
+    dealt out slice by slice, whatever their text: each task starts at its own
+    place, and the golden ratio spaces these places evenly."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turn = int(TaskContext.get().partitionId() * GOLDEN_RATIO % 1 * buckets)
         for batch in batches:
             number = batch["data"].map(len).cumsum() // SLICE_BYTES
             for _, part in batch.groupby(number):
-                yield pd.DataFrame(list(_bucket_blobs(part, buckets)), columns=["bucket", "blob"])
+                blobs = _bucket_blobs(part, buckets, settled=-1 - turn % buckets)
+                yield pd.DataFrame(list(blobs), columns=["bucket", "blob"])
+                turn += 1
+
+    return docs.mapInPandas(cut, "bucket int, blob binary")
+
+
+def settled_runs(docs: DataFrame, bucket_bytes: int) -> DataFrame:
+    """``id, text_hash, first, shape, unsettled`` of the runs that are repeated
+    as a whole or have to be compared.  ``docs``: id, text_hash, data."""
+    total = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    buckets = max(1, round(total / bucket_bytes))
 
     def gather(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         rows = np.concatenate([_unpacked(b) for b in group["blob"]])
@@ -183,7 +196,7 @@ def settled_runs(docs: DataFrame, bucket_bytes: int) -> DataFrame:
         })
 
     return (
-        docs.mapInPandas(cut, "bucket int, blob binary")
+        bucketed_runs(docs, buckets)
         .groupBy("bucket")
         .applyInPandas(gather, "id long, text_hash long, first long, shape int, unsettled boolean")
     )

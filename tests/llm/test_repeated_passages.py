@@ -2,7 +2,9 @@
 
 import random
 
-from reelhouse.llm.repeated_passages import PASSAGE, without_repeated_passages
+from pyspark.sql import functions as F
+
+from reelhouse.llm.repeated_passages import PASSAGE, bucketed_runs, without_repeated_passages
 
 COLUMNS = "doc_id long, text string, spans string"
 
@@ -73,5 +75,14 @@ def test_one_anchor_over_many_buckets(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_copies_of_one_text_are_dealt_over_many_buckets(spark):
+    text = " ".join(str(i * i) for i in range(300))
+    docs = spark.range(0, 1600, 1, 16).select(
+        "id", F.lit(7).cast("long").alias("text_hash"), F.lit(text).cast("binary").alias("data")
+    )
+    sizes = bucketed_runs(docs, 8).groupBy("bucket").agg(F.sum(F.octet_length("blob")).alias("size")).collect()
+    assert max(r["size"] for r in sizes) < sum(r["size"] for r in sizes) / 4
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], COLUMNS)).count() == 0
