@@ -34,10 +34,13 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
-# Everything from the last match to the end of the next word with a digit or
-# an at sign.
-UP_TO_IDENTIFIER = r"\G[^0-9@]*+[0-9@]\S*+"
-LAST_WORD = r"(?s)\A(?:.*\s)?(.*)\z"
+# Everything from the last match to the end of the next identifier: a number
+# written in groups, "(555) 123-4567", or else a word with a digit or an at
+# sign.  A bracket opens a number or follows its country code.
+DIGITS = r"[0-9]++(?:[()-]++[0-9]++)*+\)?+"
+NEXT_DIGITS = rf"\x20(?:(?<=\+[0-9]{{1,3}}\x20)\()?+{DIGITS}(?=[^\s\w@]*+(?:\s|\z))"
+UP_TO_IDENTIFIER = rf"\G[^0-9@]*+(?:(?<=(?:\A|\s)[(+]{{0,2}}){DIGITS}(?:{NEXT_DIGITS})++|[0-9@])\S*+"
+IDENTIFIER = r"(?s)\A(?:[^0-9@]*\s)?(.*)\z"
 PUNCTUATION = string.punctuation
 LEAST_IDENTIFIER = 5
 CONTEXT_CHARS = 80
@@ -65,7 +68,7 @@ def _is_card(value: Column) -> Column:
 def _context(before: Column) -> Column:
     """The two words right before, lower-cased and with digits as 0; empty
     where there are none."""
-    words = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"(?:^|\s)(\S+\s+\S+)\s+\z", 1)
+    words = F.regexp_extract(_tail(before), r"(?:^|\s)(\S+\s+\S+)\s+\z", 1)
     return F.regexp_replace(_folded(words), r"\s+", " ")
 
 
@@ -74,67 +77,72 @@ def _folded(text: Column) -> Column:
 
 
 def _matches(text: Column, shape: str, valid: Callable[[Column], Column]) -> Column:
-    """Each match with the characters since the match before it, its own
-    length, its value, its context, and whether it is valid."""
+    """Each match with the text since the match before it, its value, and
+    whether it is valid."""
     between, found = F.split(text, shape, -1), F.regexp_extract_all(text, F.lit(shape), F.lit(0))
     return F.zip_with(
         F.slice(between, F.lit(1), F.size(found)),
         found,
-        lambda before, value: F.struct(
-            F.length(before).alias("gap"),
-            F.length(value).alias("size"),
-            value.alias("value"),
-            _context(before).alias("context"),
-            valid(value).alias("valid"),
-        ),
+        lambda before, value: F.struct(before.alias("before"), value.alias("value"), valid(value).alias("valid")),
     )
 
 
+def _tail(text: Column) -> Column:
+    return F.right(text, F.lit(CONTEXT_CHARS))
+
+
 def _identifiers(text: Column) -> Column:
-    """Words with a digit or an at sign, without punctuation at their end.
-    ``total`` characters lead from the word before to the end of this one,
-    ``back`` from there to its start."""
-    word = lambda found: F.regexp_extract(found, LAST_WORD, 1)
-    return F.transform(
-        F.transform(
-            F.regexp_extract_all(text, F.lit(UP_TO_IDENTIFIER), F.lit(0)),
-            lambda found: F.struct(found.alias("found"), word(found).alias("word")),
-        ),
-        lambda m: F.struct(
-            F.length(m["found"]).alias("total"),
-            F.length(m["word"]).alias("back"),
-            F.rtrim(m["word"], F.lit(PUNCTUATION)).alias("value"),
-            _context(F.left(m["found"], F.length(m["found"]) - F.length(m["word"]))).alias("context"),
+    """Words with a digit or an at sign and numbers in groups, without
+    punctuation at their end.  ``total`` characters lead from the identifier
+    before to the end of this one, ``back`` from there to its start."""
+    found = F.transform(
+        F.regexp_extract_all(text, F.lit(UP_TO_IDENTIFIER), F.lit(0)),
+        lambda found: F.struct(
+            found.alias("found"), F.regexp_extract(found, IDENTIFIER, 1).alias("word"), _tail(found).alias("tail")
         ),
     )
 
+    def described(all_found: Column) -> Column:
+        # each match ends with a whole word, so two of them hold two words
+        tail = lambda i: F.coalesce(F.get(all_found, i)["tail"], F.lit(""))
+        return F.transform(
+            all_found,
+            lambda m, i: F.struct(
+                F.length(m["found"]).alias("total"),
+                F.length(m["word"]).alias("back"),
+                F.rtrim(m["word"], F.lit(PUNCTUATION)).alias("value"),
+                _context(
+                    F.concat(tail(i - 2), tail(i - 1), F.left(m["found"], F.length(m["found"]) - F.length(m["word"])))
+                ).alias("context"),
+            ),
+        )
+
+    # an array of one, so that the matches are looked for once
+    return F.transform(F.array(found), described)[0]
+
 
 def _spans(kind: str, matches: Column) -> Column:
     """The valid matches with their places in the text, in characters."""
     none = F.expr("cast(array() as array<struct<start:int,end:int,kind:string,value:string,context:string>>)")
-    return F.aggregate(
-        matches,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda so_far, m: F.struct(
-            (so_far["at"] + m["gap"] + m["size"]).alias("at"),
-            F.when(
-                m["valid"],
-                F.concat(
-                    so_far["spans"],
-                    F.array(
-                        F.struct(
-                            (so_far["at"] + m["gap"]).alias("start"),
-                            (so_far["at"] + m["gap"] + m["size"]).alias("end"),
-                            F.lit(kind).alias("kind"),
-                            m["value"].alias("value"),
-                            m["context"].alias("context"),
-                        )
-                    ),
-                ),
-            ).otherwise(so_far["spans"]).alias("spans"),
-        ),
-        lambda so_far: so_far["spans"],
-    )
+
+    def add(so_far: Column, m: Column) -> Column:
+        start = so_far["at"] + F.length(m["before"])
+        end = start + F.length(m["value"])
+        span = F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            F.lit(kind).alias("kind"),
+            m["value"].alias("value"),
+            _context(F.concat(so_far["tail"], m["before"])).alias("context"),
+        )
+        return F.struct(
+            end.alias("at"),
+            _tail(F.concat(so_far["tail"], _tail(m["before"]), _tail(m["value"]))).alias("tail"),
+            F.when(m["valid"], F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("spans"))
+    return F.aggregate(matches, start, add, lambda so_far: so_far["spans"])
 
 
 def shaped_spans(text: Column) -> Column:
@@ -205,7 +213,8 @@ def trusted_patterns(mentions: DataFrame, texts: DataFrame, least_share: float,
     edges.join(places, "context").write.parquet(f"{folder}/graph")
     graph = spark.read.parquet(f"{folder}/graph")
     trust = graph.where("kind is not null").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
-    links = graph.groupBy("context", "value", "places").agg(F.sum("n").alias("n"))
+    # a seed is an identifier too, at the same places
+    links = graph.groupBy("context", "value", "places").agg(F.max("n").alias("n"))
     known = 0
     while True:
         patterns = (
@@ -244,8 +253,8 @@ def personal_data(
     ``discovered``, arrays of ``start``, ``end`` and ``kind`` with places in
     characters from 0, the end not included.  Shaped spans may overlap those
     of another kind; discovered ones overlap none of them.  A discovered span
-    is a word of at least five characters with a digit or an at sign, right
-    behind two words that lead to personal data in at least ``least_share`` of
+    is a word with a digit or an at sign or a number written in groups, of at
+    least five characters without blanks, right behind two words that lead to personal data in at least ``least_share`` of
     their places, with ``least_values`` different values.
 
     NULL and empty texts hold nothing; repeated rows and rows without an id
@@ -253,7 +262,7 @@ def personal_data(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    long_enough = F.length("m.value") >= LEAST_IDENTIFIER
+    long_enough = F.length(F.translate("m.value", " ", "")) >= LEAST_IDENTIFIER
     path = f"{work_dir(spark, 'personal')}/found"
     texts.select(
         F.monotonically_increasing_id().alias("row"),

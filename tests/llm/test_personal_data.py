@@ -67,5 +67,17 @@ def test_patterns_discover_identifiers_of_unknown_shape(spark):
     assert {k: v for k, v in found.items() if v} == {6: ["agent-0077x"], 8: ["agent-0077x"], 11: ["other-5555"]}
 
 
+def test_numbers_in_groups_and_words_with_digits_before(spark):
+    rows = [f"You can call me +1 (988) 555-248{i} now" for i in range(6)]
+    rows += ["Or call me 555 123 4567, 8 to 5", "Just call me (555) 123-4567.", "Then call me 123 45 6789", "Now call me 12 34 then"]
+    rows += [f"Flat 7 of house 1{i} member{i}@club.example" for i in range(4)] + ["At 5 to house 23 agent-0077x"]
+    rows += [f"7 8x 9y a{i}@club.example b{i}@club.example c{i}@club.example" for i in range(3)] + ["7 8x 9y agent-0088x"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: [rows[r["doc_id"]][s["start"] : s["end"]] for s in r["discovered"]] for r in personal_data(docs).collect()}
+    assert {k: v for k, v in found.items() if v} == {
+        6: ["555 123 4567"], 7: ["(555) 123-4567"], 8: ["123 45 6789"], 14: ["agent-0077x"], 18: ["agent-0088x"],
+    }
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
