@@ -7,13 +7,16 @@ matched against rules: the sequences of sentences that make up a licence.
 
 from __future__ import annotations
 
+import functools
+import operator
 import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Licence sentences and their identifiers.
+# Licence sentences and their identifiers.  {name} stands for up to NAME_WORDS
+# words that differ from text to text: a holder, an organisation, a work.
 SENTENCES = {
     "Released under the MIT License": "mit-named",
     "Licensed under the MIT License": "mit-named",
@@ -33,8 +36,16 @@ SENTENCES = {
     " following disclaimer": "bsd-source",
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
     " following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary",
-    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
-    " products derived from this software without specific prior written permission": "bsd-names",
+    "All advertising materials mentioning features or use of this software must display the following"
+    " acknowledgement": "bsd-advertising",
+    "Neither the name of {name} may be used to endorse or promote products derived from this software without"
+    " specific prior written permission": "bsd-names",
+    "Neither the names of {name} may be used to endorse or promote products derived from this software without"
+    " specific prior written permission": "bsd-names",
+    "The name of {name} may not be used to endorse or promote products derived from this software without specific"
+    " prior written permission": "bsd-names",
+    "The names of {name} may not be used to endorse or promote products derived from this software without specific"
+    " prior written permission": "bsd-names",
     "Licensed under the Apache License, Version 2.0": "apache-2-named",
     "Licensed under the Apache License, Version 2.0 (the \"License\")": "apache-2-header",
     "You may not use this file except in compliance with the License": "apache-2-comply",
@@ -47,6 +58,25 @@ SENTENCES = {
     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
     " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
     " option) any later version": "gpl-2-or-later",
+    "This work is licensed under the GNU Lesser General Public License, version 2.1": "lgpl-2.1-named",
+    "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl-3-named",
+    "This work is licensed under the GNU Affero General Public License, version 3": "agpl-3-named",
+    # without "This library is free software", where often a product's name stands
+    "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
+    " Free Software Foundation, either version 3 of the License, or (at your option) any later version":
+        "gpl-3-or-later",
+    "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
+    " Free Software Foundation; either version 2 of the License, or (at your option) any later version":
+        "gpl-2-or-later",
+    "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
+    " the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version":
+        "lgpl-2.1-or-later",
+    "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
+    " the Free Software Foundation, either version 3 of the License, or (at your option) any later version":
+        "lgpl-3-or-later",
+    "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by"
+    " the Free Software Foundation, either version 3 of the License, or (at your option) any later version":
+        "agpl-3-or-later",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2-header",
     "Licensed under CC BY 4.0": "cc-by-4-named",
     "Licensed under CC BY-SA 4.0": "cc-by-sa-4-named",
@@ -56,7 +86,19 @@ SENTENCES = {
         "cc-by-sa-4-named",
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License":
         "cc-by-nc-4-named",
+    "Licensed under CC0 1.0": "cc0-named",
+    "CC0 1.0 Universal": "cc0-named",
+    "To the extent possible under law, {name} has waived all copyright and related or neighboring rights to {name}":
+        "cc0-waiver",
+    "You should have received a copy of the CC0 Public Domain Dedication along with this software": "cc0-copy",
+    "This is free and unencumbered software released into the public domain": "unlicense-grant",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+    " alter it and redistribute it freely, subject to the following restrictions": "zlib-grant",
+    "Distributed under the Boost Software License, Version 1.0": "boost-named",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0":
+        "epl-2-header",
 }
+NAME_WORDS = 24
 
 # Licences and the sentences that state them.  At each place the first rule
 # that fits is taken, so longer rules stand before their own beginnings.
@@ -64,6 +106,7 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-named",)),
     ("ISC", ("isc-grant",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-2-header", "apache-2-comply", "license-copy-at")),
@@ -73,15 +116,28 @@ RULES = (
     ("GPL-3.0-only", ("gpl-3-named",)),
     ("GPL-2.0-or-later", ("gpl-2-or-later",)),
     ("GPL-3.0-or-later", ("gpl-3-or-later",)),
+    ("LGPL-2.1-only", ("lgpl-2.1-named",)),
+    ("LGPL-3.0-only", ("lgpl-3-named",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-or-later",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-or-later",)),
+    ("AGPL-3.0-only", ("agpl-3-named",)),
+    ("AGPL-3.0-or-later", ("agpl-3-or-later",)),
     ("MPL-2.0", ("mpl-2-header", "license-copy-at")),
     ("MPL-2.0", ("mpl-2-header",)),
     ("CC-BY-4.0", ("cc-by-4-named",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-named",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-named",)),
+    ("CC0-1.0", ("cc0-named",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("CC0-1.0", ("cc0-copy",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-named",)),
+    ("EPL-2.0", ("epl-2-header",)),
 )
 
 # Every known sentence has one of these in it; other texts are not cut up.
-CUES = ("licen", "permi", "redistribut")
+CUES = ("licen", "permi", "redistribut", "cc0", "waived all", "unencumbered", "advertising materials")
 
 FRAGMENT = re.compile(r"[^\n]+?(?:[.:;!?](?=\s)|(?=\n)|\Z)")
 WORD = re.compile(r"[a-z0-9]+")
@@ -93,9 +149,26 @@ def words_of(text: str) -> tuple[str, ...]:
     return tuple(WORD.findall(text.lower().replace("licence", "license")))
 
 
-KNOWN = {words_of(sentence): name for sentence, name in SENTENCES.items()}
-FIRST_WORDS = {words[0] for words in KNOWN}
-MOST_WORDS = max(map(len, KNOWN))
+def _with_names(sentence: str) -> re.Pattern:
+    """The words of a sentence, any few words standing for each name."""
+    name = rf"(?:[a-z0-9]+ ){{0,{NAME_WORDS - 1}}}[a-z0-9]+"
+    parts = (" ".join(words_of(part)) for part in sentence.split("{name}"))
+    return re.compile(f" {name} ".join(parts).strip())
+
+
+KNOWN = {words_of(sentence): name for sentence, name in SENTENCES.items() if "{name}" not in sentence}
+NAMING = [(_with_names(sentence), name) for sentence, name in SENTENCES.items() if "{name}" in sentence]
+NAMING_FIRST_WORDS = {words_of(sentence)[0] for sentence in SENTENCES if "{name}" in sentence}
+FIRST_WORDS = {words[0] for words in KNOWN} | NAMING_FIRST_WORDS
+MOST_WORDS = max(len(words_of(sentence)) + sentence.count("{name}") * (NAME_WORDS - 1) for sentence in SENTENCES)
+
+
+def _naming(words: tuple[str, ...]) -> str | None:
+    """Identifier of the sentence with names that the words make up."""
+    if words[0] not in NAMING_FIRST_WORDS:
+        return None
+    joined = " ".join(words)
+    return next((name for sentence, name in NAMING if sentence.fullmatch(joined)), None)
 
 
 def known_sentences(text: str) -> list[Found]:
@@ -103,7 +176,8 @@ def known_sentences(text: str) -> list[Found]:
 
     A text is cut at line ends and after punctuation; the longest run of
     neighbouring pieces that makes up a known sentence counts, so sentences
-    may be wrapped over lines.
+    may be wrapped over lines.  Of a sentence with names the shortest counts:
+    a name at its end would take in the words that follow.
     """
     pieces = [(m.start(), m.end(), words_of(m.group())) for m in FRAGMENT.finditer(text)]
     pieces = [piece for piece in pieces if piece[2]]
@@ -115,8 +189,9 @@ def known_sentences(text: str) -> list[Found]:
                 words += pieces[last][2]
                 if len(words) > MOST_WORDS:
                     break
-                if words in KNOWN:
-                    best = KNOWN[words], last
+                known = KNOWN.get(words) or (None if best else _naming(words))
+                if known:
+                    best = known, last
         if best:
             found.append((best[0], pieces[at][0], pieces[best[1]][1]))
             at = best[1]
@@ -156,5 +231,5 @@ def with_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         ], dtype="object")
 
     text, lower = F.col(text_col), F.lower(F.col(text_col))
-    cued = lower.contains(CUES[0]) | lower.contains(CUES[1]) | lower.contains(CUES[2])
+    cued = functools.reduce(operator.or_, map(lower.contains, CUES))
     return docs.withColumn("licenses", scan(F.when(cued, text)))

@@ -33,6 +33,25 @@ def test_sentences_may_be_wrapped_and_follow_unfinished_lines(spark):
     ]
 
 
+def test_names_in_sentences_and_further_licenses(spark):
+    bsd = ". ".join(sentence(name) for name in ("bsd-grant", "bsd-source", "bsd-binary")) + ".\n"
+    use = " be used to endorse or promote products\nderived from this software without specific prior written permission."
+    gnu = " is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    texts = [
+        bsd + "* Neither the name of Google Inc. nor the names of its\ncontributors may" + use,
+        bsd + "3. The name of the author may not" + use,
+        bsd + "3. " + sentence("bsd-advertising") + ":\nThis product includes software.\n4. Neither the name of the University may" + use,
+        "This library" + gnu.format("Lesser", "2.1"),
+        "Reelhouse" + gnu.format("Affero", "3"),
+        "To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to A Film. More.",
+        "This is free and unencumbered software released into the public domain.",
+    ]
+    assert [[name for name, _ in found] for found in licenses(spark, texts)] == [
+        ["BSD-3-Clause"], ["BSD-3-Clause"], ["BSD-4-Clause"],
+        ["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], ["CC0-1.0"], ["Unlicense"],
+    ]
+
+
 def test_other_texts_state_nothing(spark):
     texts = [None, "", "The driver's license expired.", sentence("mit-notice") + ".", "permission " * 50_000, "\n.\n"]
     assert licenses(spark, texts) == [[]] * len(texts)
