@@ -54,8 +54,11 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(set_bits * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``id, fingerprint`` (as a signed long) of every row."""
+def fingerprints(
+    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``id, fingerprint`` (as a signed long) of every row, and a struct
+    ``kept`` of the columns ``keep``."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
@@ -63,7 +66,8 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             np.array([simhash(t, shingle_words) for t in texts], np.uint64).view(np.int64)
         )
 
-    return docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("fingerprint"))
+    kept = [F.struct(*keep).alias("kept")] if keep else []
+    return docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("fingerprint"), *kept)
 
 
 def shares(max_bits: int) -> tuple[int, ...]:
@@ -144,6 +148,7 @@ def simhash_near_duplicates(
     text_col: str = "text",
     shingle_words: int = 4,
     max_bits: int = 4,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every row with its fingerprint and its group of near duplicates.
 
@@ -153,7 +158,8 @@ def simhash_near_duplicates(
     (0 to 6), directly or through others.
 
     Returns one row per input row: the id column, ``fingerprint`` (16
-    lower-case hex digits) and ``component_id``, the smallest id reachable.
+    lower-case hex digits) and ``component_id``, the smallest id reachable,
+    then the row's columns ``keep``.
     NULL and empty texts have the zero fingerprint and link like any other.
     Rows without an id get a fingerprint and the group of their fingerprint
     if a row with an id shares it, else NULL.  Repeated rows are answered
@@ -167,7 +173,7 @@ def simhash_near_duplicates(
         raise ValueError("max_bits must be 0 to 6")
     spark = docs.sparkSession
     shared_root(spark)
-    prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    prints = fingerprints(docs, id_col, text_col, shingle_words, keep).checkpoint()
     nodes = prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     first_type = nodes.schema["first_id"].dataType.simpleString()
 
@@ -223,6 +229,7 @@ def simhash_near_duplicates(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
+        *[F.col("kept")[name].alias(name) for name in keep],
     )
 
 

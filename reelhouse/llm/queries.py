@@ -6,7 +6,7 @@ returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import benchmark_overlap
@@ -19,6 +19,7 @@ from reelhouse.llm.quality import fit_quality, with_quality
 from reelhouse.llm.repeated_passages import without_repeated_passages
 from reelhouse.llm.sharding import shard_documents
 from reelhouse.llm.toxicity import fit_toxicity, with_toxicity
+from reelhouse.operators.components import connected_components
 from reelhouse.session import work_dir
 
 SHARDS = 24
@@ -143,20 +144,48 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _folded(text: Column) -> Column:
+    """The same for texts equal but for case and blanks."""
+    return F.md5(F.regexp_replace(F.lower(F.trim(text)), "\\s+", " "))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Sequences of 8192 bytes for a byte-level model: a document's UTF-8
     bytes and one end mark.  Texts equal but for case and blanks are one
-    duplicate cluster."""
+    duplicate cluster; near copies are taken to be gone."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return pack_documents(
-        docs,
-        SEQUENCE_BYTES,
-        length=F.octet_length(text) + 1,
-        source=F.col("source"),
-        cluster=F.md5(F.regexp_replace(F.lower(F.trim(text)), "\\s+", " ")),
+        docs, SEQUENCE_BYTES, length=F.octet_length(text) + 1, source=F.col("source"), cluster=_folded(text)
     )
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document piece with its training sequence."""
-    return packed(_table(spark, folder, "documents"))
+    """One row per document piece with its training sequence.  Near copies
+    are one duplicate cluster, with texts equal but for case and blanks."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        "source",
+        "text",
+        (F.octet_length(text) + 1).alias("length"),
+        _folded(text).alias("folded"),
+        F.monotonically_increasing_id().alias("row"),  # ids may be missing or repeated
+    )
+    near = simhash_near_duplicates(
+        docs, id_col="row", shingle_words=4, max_bits=4, keep=("doc_id", "source", "length", "folded")
+    )
+    # fingerprints tell apart capitals beyond A-Z
+    links = (
+        near.groupBy("folded")
+        .agg(F.min("component_id").alias("left"), F.collect_set("component_id").alias("all"))
+        .select("left", F.explode("all").alias("right"))
+    )
+    clusters = connected_components(links)
+    rows = near.join(clusters, near["component_id"] == clusters["node"], "left")
+    return pack_documents(
+        rows,
+        SEQUENCE_BYTES,
+        length=F.col("length"),
+        source=F.col("source"),
+        cluster=F.coalesce("component", "component_id"),
+    )

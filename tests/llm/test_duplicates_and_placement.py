@@ -9,6 +9,7 @@ from collections import defaultdict
 import xxhash
 from pyspark.sql import functions as F
 
+from reelhouse.llm import queries
 from reelhouse.llm.decontamination import benchmark_overlap
 from reelhouse.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from reelhouse.llm.near_duplicates import simhash_near_duplicates, without_near_duplicates
@@ -137,3 +138,20 @@ def test_packing(spark):
         clusters = [texts[r.doc_id].lower() for r in held if texts[r.doc_id] is not None]
         assert len(set(sources)) == len(sources) and len(set(clusters)) == len(clusters)
     assert pack_documents(docs.limit(0), 1000, length, F.col("source"), F.col("text")).count() == 0
+
+
+def test_near_copies_are_packed_apart(spark, scratch_dir):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(1000)]
+    long = [rng.choice(words) for _ in range(400)]
+    texts = [" ".join(long[:i] + ["other"] + long[i + 1 :]) for i in range(0, 400, 50)]
+    prints = [fingerprint(t) for t in texts]
+    assert all(min((a ^ b).bit_count() for b in prints if b != a) <= 4 for a in prints)
+    texts += ["ÄÖÜ É", "äöü  é"]
+    rows = [(None if i == 3 else i // 2, t, f"s{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = queries.document_packing(spark, scratch_dir).collect()
+    assert len(found) == len(texts)
+    near = [r.sequence for r in found if r.n_tokens > 100]
+    short = [r.sequence for r in found if r.n_tokens < 100]
+    assert len(set(near)) == len(near) == 8 and len(set(short)) == len(short) == 2
