@@ -87,7 +87,7 @@ def fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_out_of_fold(
-    rows: list[Row],
+    rows: list[Row] | Callable[[np.ndarray], list[Row]],
     labels: np.ndarray,
     features: int,
     cost: float,
@@ -97,7 +97,8 @@ def fit_out_of_fold(
     """A model of all rows, and for each row the probability given by a model
     that did not see it.  The curve is fitted on those unseen margins.
 
-    ``scales`` gives each feature's weight in the fit, worked out from the
+    Where the rows' values depend on labels, ``rows`` is a function that gives
+    all rows from the numbers of those fitted on.  ``scales`` gives each feature's weight in the fit, worked out from the
     rows fitted on alone.
     """
 
@@ -109,15 +110,18 @@ def fit_out_of_fold(
         weights[:-1] *= scale
         return weights
 
-    margins = np.zeros(len(rows))
-    fold = np.arange(len(rows)) % folds
+    def fit_some(inside: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, list[float]]:
+        seen = rows(inside) if callable(rows) else rows
+        weights = fit([seen[i] for i in inside], labels[inside])
+        return weights, [weights[seen[i][0]] @ seen[i][1] + weights[-1] for i in outside]
+
+    every = np.arange(len(labels))
+    margins = np.zeros(len(labels))
     for k in range(folds):
-        inside = np.flatnonzero(fold != k)
-        weights = fit([rows[i] for i in inside], labels[inside])
-        for i in np.flatnonzero(fold == k):
-            margins[i] = weights[rows[i][0]] @ rows[i][1] + weights[-1]
+        outside = every % folds == k
+        _, margins[outside] = fit_some(every[~outside], every[outside])
     slope, shift = fit_curve(margins, labels)
-    model = Linear(fit(rows, labels), slope, shift)
+    model = Linear(fit_some(every, every[:0])[0], slope, shift)
     return model, np.array([model.probability(m) for m in margins])
 
 

@@ -81,9 +81,13 @@ def fit_quality(
     def fit(sample: pd.DataFrame) -> bytes:
         target = sample[label_col].to_numpy()
         found = [ngram_features(t) for t in sample["text"]]
-        ratios = log_count_ratios(found, target)
-        linear, _ = fit_out_of_fold([_scaled(at, ratios) for at in found], target, FEATURES, cost)
-        return pickle.dumps(QualityModel(ratios, linear))
+
+        def scaled(fitted: np.ndarray) -> list[Row]:
+            ratios = log_count_ratios([found[i] for i in fitted], target[fitted])
+            return [_scaled(at, ratios) for at in found]
+
+        linear, _ = fit_out_of_fold(scaled, target, FEATURES, cost)
+        return pickle.dumps(QualityModel(log_count_ratios(found, target), linear))
 
     sample = labelled_sample(docs, labels, id_col, text_col, [label_col], sample_rows)
     return pickle.loads(fit_in_task(sample, fit))

@@ -1,10 +1,13 @@
 """Held-out accuracy of the text classifiers on the corpus tables, and odd
 texts."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm import queries
+from reelhouse.llm.quality import fit_quality
 from reelhouse.llm.toxicity import fit_toxicity, with_toxicity
 
 
@@ -41,3 +44,13 @@ def test_fitting_without_labels_is_an_error(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     with pytest.raises(ValueError):
         fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), ("toxic",))
+
+
+def test_labels_without_meaning_give_no_certain_scores(spark):
+    rng = random.Random(3)
+    text = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(30))
+    rows = [(i, text(), rng.randint(0, 1)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert all(0.2 < model.score(text()) < 0.8 for _ in range(50))
+    assert all(0.1 < model.score(t) < 0.9 for _, t, _ in rows)
