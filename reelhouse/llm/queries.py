@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.chat_format import format_conversations, learnt_text, turns_of
+from reelhouse.llm.conversation_repair import repair_conversations
 from reelhouse.llm.decontamination import benchmark_overlap
 from reelhouse.llm.exact_duplicates import exact_duplicates
 from reelhouse.llm.licenses import with_licenses
+from reelhouse.llm.manifest import folded_root, merkle_manifest
 from reelhouse.llm.near_duplicates import simhash_near_duplicates
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.personal_data import KINDS, listed, personal_data
@@ -189,3 +192,59 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
         source=F.col("source"),
         cluster=F.coalesce("component", "component_id"),
     )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired text per
+    conversation; ``conversations`` also names those without turns."""
+    text = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair_conversations(turns, conversations).select(
+        "conv_id",
+        "gaps",
+        "blank",
+        "duplicate",
+        "truncated",
+        "illegal",
+        "cost",
+        "audit",
+        F.sha2(F.array_join(text, "\n"), 256).alias("repaired_sha256"),
+    )
+
+
+def formatted_conversations(events: DataFrame) -> DataFrame:
+    """Digests of each formatted conversation, read back from its text: of all
+    turns, and of what a model learns from."""
+    line = F.lit("\n")
+    texts = F.transform("turns", lambda t: F.concat(t["role"], line, t["text"], line))
+    return (
+        format_conversations(events)
+        .withColumn("turns", turns_of(F.col("formatted")))
+        .withColumn("learnt", learnt_text(F.col("formatted"), F.col("loss_mask")))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(texts, ""), 256).alias("turns_sha256"),
+            F.length("learnt").cast("long").alias("loss_chars"),
+            F.sha2("learnt", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def verified_documents(docs: DataFrame, leaf: Column, claimed_leaf: Column) -> DataFrame:
+    """Each document's place in the manifest made of ``leaf``, and whether the
+    hash that is claimed for it now leads to the manifest's root."""
+    manifest = merkle_manifest(docs.withColumn("claimed_leaf", claimed_leaf), leaf, keep=("claimed_leaf",))
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return (
+        manifest.withColumn("folded_root", folded_root(F.col("claimed_leaf"), F.col("proof")))
+        .select(
+            "doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+            "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
