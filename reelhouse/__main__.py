@@ -17,10 +17,21 @@ import inspect
 from pyspark.sql import SparkSession
 
 from reelhouse import jobs
-from reelhouse.plans import activity, catalog, costars, estimates, models, reports, revenue, star_schema
+from reelhouse.plans import (
+    activity,
+    baskets,
+    catalog,
+    costars,
+    estimates,
+    forecast,
+    models,
+    reports,
+    revenue,
+    star_schema,
+)
 from reelhouse.session import apply_recommended_conf
 
-REPORT_MODULES = (reports, catalog, activity, revenue, costars, estimates, models, star_schema)
+REPORT_MODULES = (reports, catalog, activity, revenue, costars, estimates, models, star_schema, baskets, forecast)
 JOB_NAMES = (
     "store_tables_to_bronze", "silver_distinct_tables", "silver_to_warehouse",
     "medallion_all_tables", "stock_drops_landing", "stock_items_daily_load",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import medallion, stock_feed
 from reelhouse.plans.activity import rental_quality_quarantine as _quarantine
 from reelhouse.plans.backup import rental_backup_csv as _backup
+from reelhouse.plans.erasure import erase_renters, without_erased
 from reelhouse.session import work_dir
 from reelhouse.sources.layers import write_snapshot
 from reelhouse.sources.tables import STORE_TABLES, RentalTables, read_table
@@ -33,13 +34,18 @@ def _warehouse(spark: SparkSession, root: str, warehouse):
 # ------------------------------------------------------------ store layers
 
 
+def _delivered(spark: SparkSession, tables_root: str, root: str) -> RentalTables:
+    """The store's tables, without what was erased from the layers before."""
+    return without_erased(RentalTables(spark, tables_root), root)
+
+
 def store_tables_to_bronze(
     spark: SparkSession, tables_root: str, out_root: str | None = None,
     tables: Sequence[str] = STORE_TABLES,
 ) -> DataFrame:
     """Bronze copy of every store table; rows per table read back."""
     root = _out(spark, out_root, "bronze")
-    return medallion.tables_to_bronze(RentalTables(spark, tables_root), root, tables)
+    return medallion.tables_to_bronze(_delivered(spark, tables_root, root), root, tables)
 
 
 def silver_distinct_tables(
@@ -49,7 +55,7 @@ def silver_distinct_tables(
     """Bronze copies, then the silver layer of distinct rows; silver row
     counts read back."""
     root = _out(spark, out_root, "silver")
-    medallion.tables_to_bronze(RentalTables(spark, tables_root), root, tables).collect()
+    medallion.tables_to_bronze(_delivered(spark, tables_root, root), root, tables).collect()
     return medallion.bronze_to_silver(spark, root, tables)
 
 
@@ -61,7 +67,7 @@ def silver_to_warehouse(
     warehouse (a folder warehouse under the output root unless one is
     given); warehouse row counts read back."""
     root = _out(spark, out_root, "warehouse")
-    medallion.tables_to_bronze(RentalTables(spark, tables_root), root, tables).collect()
+    medallion.tables_to_bronze(_delivered(spark, tables_root, root), root, tables).collect()
     medallion.bronze_to_silver(spark, root, tables).collect()
     return medallion.silver_to_warehouse(spark, root, _warehouse(spark, root, warehouse), tables)
 
@@ -73,7 +79,7 @@ def medallion_all_tables(
     """All bronze, then all silver, then all warehouse loads."""
     root = _out(spark, out_root, "medallion")
     return medallion.run_layers(
-        RentalTables(spark, tables_root), root, _warehouse(spark, root, warehouse), tables
+        _delivered(spark, tables_root, root), root, _warehouse(spark, root, warehouse), tables
     )
 
 
@@ -215,6 +221,15 @@ def rental_backup_csv(
     return _backup(spark, tables_root, backup_root=root, backup_date=backup_date)
 
 
+def renter_erasure(
+    spark: SparkSession, customer_ids: Sequence[int] | DataFrame, out_root: str, backup_root: str | None = None,
+    warehouse=None,
+) -> DataFrame:
+    """Erase renters' personal data from the layers under ``out_root``, the
+    warehouse and all backups; every renter as silver holds them afterwards."""
+    return erase_renters(spark, out_root, _warehouse(spark, out_root, warehouse), customer_ids, backup_root)
+
+
 def rental_quality_quarantine(
     spark: SparkSession, tables_root: str, out_root: str | None = None
 ) -> DataFrame:

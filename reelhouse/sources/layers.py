@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
+from reelhouse.session import work_dir
+
 BRONZE = "bronze"
 SILVER = "silver"
 
@@ -87,10 +90,36 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """``path`` and its own Hadoop file system (local, HDFS or an object store
+    alike)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the path's own Hadoop file system
-    (local, HDFS or an object store alike)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it is missing."""
+    hadoop_path, fs = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def rewrite(df: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Call ``write`` with the rows of ``df``, which may come from the very
+    files that it replaces.
+
+    The rows are first stored under a new folder of the session's shared work
+    folder, and that copy is removed afterwards.  If the run is cut off while
+    ``write`` replaces the files, the copy stays."""
+    spark = df.sparkSession
+    staged = work_dir(spark, "rewrite")
+    df.write.parquet(staged)
+    write(spark.read.schema(df.schema).parquet(staged))
+    hadoop_path, fs = _file_system(spark, staged)
+    fs.delete(hadoop_path, True)

@@ -69,6 +69,10 @@ class RentalTables:
             self._read[name] = read_table(self.spark, self.root, name)
         return self._read[name]
 
+    def replaced(self, frames: Mapping[str, DataFrame]) -> RentalTables:
+        """The same tables with some frames in place of others."""
+        return RentalTables(self.spark, self.root, {**self._frames, **frames})
+
     # raw tables
     @property
     def categories(self) -> DataFrame:
