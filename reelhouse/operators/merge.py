@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dedupe import latest_per_key
@@ -27,20 +27,18 @@ from reelhouse.sources.layers import path_exists
 PART_COLUMN = "key_range"
 
 
-def key_range(key: str, part_width: int) -> F.Column:
+def key_range(key: str, part_width: int) -> Column:
     return F.floor(F.col(key) / F.lit(part_width)).cast("bigint")
 
 
-def touched_rows(
-    spark: SparkSession, target: str, delivery: DataFrame, key: str, part_width: int
-) -> DataFrame | None:
-    """Target rows in the key ranges the delivery touches (None if the
-    target does not exist yet).  The touched ranges, each of ``part_width``
-    ids and so few, are read from the delivery first and reach the scan as
-    literal partition filters."""
+def touched_rows(spark: SparkSession, target: str, delivery: DataFrame, part: Column) -> DataFrame | None:
+    """Target rows in the parts (key ranges) the delivery touches, None if the
+    target does not exist yet.  The touched parts, each of many ids and so
+    few, are read from the delivery first and reach the scan as literal
+    partition filters."""
     if not path_exists(spark, target):
         return None
-    touched = [r[0] for r in delivery.select(key_range(key, part_width)).distinct().collect()]
+    touched = [r[0] for r in delivery.select(part).distinct().collect()]
     wanted = F.col(PART_COLUMN).isin([r for r in touched if r is not None])
     if None in touched:
         wanted = wanted | F.col(PART_COLUMN).isNull()
@@ -55,10 +53,13 @@ def upsert_latest(
     order: Sequence[str],
     part_width: int = 50_000_000,
     keep_versions: bool = False,
+    part: Column | None = None,
 ) -> None:
     """Merge ``delivery`` into ``target``: per key the row greatest in
     ``order`` wins; rows tied on it must be copies of each other.  With
-    ``keep_versions`` the other rows stay too, copies of each once.
+    ``keep_versions`` the other rows stay too, copies of each once.  The
+    target is partitioned by ranges of ``part_width`` keys, or by ``part``, which
+    must be the same bigint for all rows of a key.
 
     Rows are dealt to write tasks by range and key, so a range that takes
     most of a delivery is written by several tasks.
@@ -66,10 +67,9 @@ def upsert_latest(
     shared_root(spark)  # makes sure a checkpoint directory is set
     columns = delivery.columns
     one_row_of = [key, *order] if keep_versions else [key]
-    newest = latest_per_key(delivery, one_row_of, order).withColumn(
-        PART_COLUMN, key_range(key, part_width)
-    )
-    old = touched_rows(spark, target, delivery, key, part_width)
+    part = key_range(key, part_width) if part is None else part
+    newest = latest_per_key(delivery, one_row_of, order).withColumn(PART_COLUMN, part)
+    old = touched_rows(spark, target, delivery, part)
     merged = newest if old is None else latest_per_key(
         old.select(*columns, PART_COLUMN).unionByName(newest), one_row_of, order
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.asof import join_as_of
 from reelhouse.plans.reports import CURRENT_RENTALS_CTE
 from reelhouse.plans.rollups import payments_per_film
 from reelhouse.sources.tables import RentalTables, on_tables
@@ -348,3 +349,46 @@ select film_id, title, rental_rate, count(*) as paid_rentals,
        cast(coalesce(sum(amount - rental_rate) filter (amount > rental_rate), 0) as decimal(18,2)) as overcharges
 from paid group by film_id, title, rental_rate
 """
+
+
+@on_tables
+def payments_against_rental_state(t: RentalTables) -> DataFrame:
+    """Every payment with what was on record about its rental at that moment.
+
+    ``state`` is 'open' or 'returned', or tells why there is none: 'no_rental'
+    (the payment names none), 'unknown_rental', or 'not_yet_recorded' if the
+    rental's first state came later.  States recorded after a payment never
+    change its row.
+    """
+    met = join_as_of(
+        t.payments_once.select("payment_id", "rental_id", "payment_date", "customer_id"),
+        t.rentals.select("rental_id", "last_update", "inventory_id", "return_date", "customer_id"),
+        "rental_id", "payment_date", "last_update",
+    )
+    state = (
+        F.when(F.col("rental_id").isNull(), "no_rental")
+        .when(~F.col("key_known"), "unknown_rental")
+        .when(F.col("state").isNull(), "not_yet_recorded")
+        .when(F.col("state.return_date").isNull(), "open")
+        .otherwise("returned")
+    )
+    return met.select(
+        "payment_id", "rental_id", "payment_date", state.alias("state"),
+        F.col("state.last_update").alias("state_since"), "state.inventory_id", "state.return_date",
+        (F.col("state.customer_id") == F.col("customer_id")).alias("same_renter"),
+    )
+
+
+PAYMENTS_AGAINST_RENTAL_STATE_SQL = """
+with paid as (select distinct on (payment_id) * from payments),
+states as (select distinct on (rental_id, last_update) * from rentals)
+select p.payment_id, p.rental_id, p.payment_date,
+       case when p.rental_id is null then 'no_rental'
+            when p.rental_id not in (select rental_id from rentals) then 'unknown_rental'
+            when s.rental_id is null then 'not_yet_recorded'
+            when s.return_date is null then 'open' else 'returned' end,
+       s.last_update, s.inventory_id, s.return_date, s.customer_id = p.customer_id
+from paid p
+left join states s on s.rental_id = p.rental_id
+    and s.last_update = (select max(last_update) from rentals r where r.rental_id = p.rental_id and r.last_update <= p.payment_date)
+"""

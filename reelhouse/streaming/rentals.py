@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.operators.dedupe import latest_per_key
-from reelhouse.operators.merge import touched_rows
+from reelhouse.operators.merge import key_range, touched_rows
 from reelhouse.plans.current_rentals import RENTAL_COLUMNS, merge_rentals
 from reelhouse.sources.layers import path_exists
 from reelhouse.streaming.sources import read_parquet_stream, run
@@ -45,7 +45,7 @@ def start_current_rentals(
 
 def _day_deltas(spark: SparkSession, batch: DataFrame, current: str, part_width: int) -> DataFrame:
     newest = latest_per_key(batch.select(*RENTAL_COLUMNS), ["rental_id"], ["last_update"])
-    old = touched_rows(spark, current, newest, "rental_id", part_width)
+    old = touched_rows(spark, current, newest, key_range("rental_id", part_width))
 
     def marks(df: DataFrame, sign: int) -> DataFrame:
         return df.select(
@@ -82,10 +82,12 @@ def start_rentals_per_day(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # batch numbers start again at 0 with a new checkpoint, its id does not
+        stream_id = session.read.text(f"{checkpoint}/metadata").first()[0]
         previous = None
         if path_exists(session, f"{counts}/_SUCCESS"):
             previous = session.read.parquet(counts)
-            applied = previous.agg(F.max("applied_batch")).first()[0]
+            applied = previous.where(F.col("applied_by") == stream_id).agg(F.max("applied_batch")).first()[0]
             if applied is not None and applied >= batch_id:
                 merge_rentals(session, current, batch, part_width)
                 return
@@ -103,6 +105,7 @@ def start_rentals_per_day(
                  F.sum("r").cast("bigint").alias("returned_count"))
             .where(F.col("rental_count") != 0)
             .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+            .withColumn("applied_by", F.lit(stream_id))
         )
         table.checkpoint().coalesce(1).write.mode("overwrite").parquet(counts)
         merge_rentals(session, current, batch, part_width)

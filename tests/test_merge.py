@@ -89,7 +89,7 @@ def test_day_counts_recover_from_a_lost_table(spark, scratch_dir):
 def test_a_merge_reads_touched_ranges_and_splits_a_large_one(spark, scratch_dir):
     import glob
 
-    from reelhouse.operators.merge import touched_rows
+    from reelhouse.operators.merge import key_range, touched_rows
 
     target = f"{scratch_dir}/current"
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -100,7 +100,7 @@ def test_a_merge_reads_touched_ranges_and_splits_a_large_one(spark, scratch_dir)
     finally:
         spark.conf.set(setting, before)
     assert len(glob.glob(f"{target}/key_range=0/*.parquet")) > 1
-    old = touched_rows(spark, target, spark.createDataFrame([_row(350, 2)], SCHEMA), "rental_id", 300)
+    old = touched_rows(spark, target, spark.createDataFrame([_row(350, 2)], SCHEMA), key_range("rental_id", 300))
     assert sorted(r.rental_id for r in old.collect()) == list(range(300, 400))
     plan = old._jdf.queryExecution().executedPlan().toString()
     assert "(key_range" in plan.split("PartitionFilters: [")[1].split("]")[0]
