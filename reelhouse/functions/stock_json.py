@@ -9,7 +9,7 @@ while 1.5, "x1" or an id missing altogether is no id at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The exact text of the service's answer for a day without out-of-stock items.
@@ -18,6 +18,14 @@ NO_DATA_MESSAGE = "No out_of_stock items for this date"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def with_repeated_fields(responses: DataFrame) -> DataFrame:
+    """``responses``, whose session now reads JSON with a repeated field name as
+    the complete JSON that it is (the last one counts).  Spark offers this as a
+    session setting only and looks at it when a query runs."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
 def parsed(body: Column | str) -> Column:
     """The body as a VARIANT, NULL when it is not complete JSON.
 

@@ -93,7 +93,8 @@ def _drops(spark: SparkSession, tables_root: str) -> DataFrame:
 def stock_drops_landing(spark: SparkSession, tables_root: str, out_root: str | None = None) -> DataFrame:
     """Land the counted fetches; the landed fetches read back."""
     root = _out(spark, out_root, "landing")
-    return stock_feed.land_drops(_drops(spark, tables_root), f"{root}/raw")
+    stock_feed.land_drops(_drops(spark, tables_root), f"{root}/raw")
+    return stock_feed.read_landed(spark, f"{root}/raw")
 
 
 def stock_items_daily_load(

@@ -26,9 +26,10 @@ from reelhouse.functions.stock_json import (
     is_object,
     json_kind,
     parsed,
+    with_repeated_fields,
 )
 from reelhouse.operators.dedupe import distinct_rows, latest_per_key
-from reelhouse.sources.layers import BRONZE, SILVER, layer_path, path_exists, read_dated, write_dated
+from reelhouse.sources.layers import BRONZE, SILVER, layer_path, path_exists, read_layer, write_dated
 
 FETCH_KEY = ["warehouse_id", "load_date"]
 FETCH_COLUMNS = ["warehouse_id", "load_date", "drop_id", "received_at", "http_status", "body"]
@@ -45,7 +46,7 @@ ITEM_SCHEMA = StructType(
 
 def counted_fetches(drops: DataFrame) -> DataFrame:
     """The fetch that counts per (warehouse_id, load_date)."""
-    return latest_per_key(drops.select(*FETCH_COLUMNS), FETCH_KEY, ["received_at", "drop_id"])
+    return latest_per_key(with_repeated_fields(drops).select(*FETCH_COLUMNS), FETCH_KEY, ["received_at", "drop_id"])
 
 
 def has_no_data_message(body: Column | str) -> Column:
@@ -78,54 +79,50 @@ def _valid_item(e: Column) -> Column:
 # ---------------------------------------------------------------- landing
 
 
-def land_drops(drops: DataFrame, raw_root: str) -> DataFrame:
+def land_drops(drops: DataFrame, raw_root: str) -> None:
     """Land the counted fetch of each (warehouse, date) under the raw zone.
 
     ``<raw>/bodies/load_date=D/warehouse_id=W/`` holds one text file with the
     body byte for byte, followed by the one line end Spark's text writer
-    adds to every row (``read_landed`` removes it), and ``<raw>/fetches`` the fetch's id, time and status.  Only the
-    (date, warehouse) folders of the given fetches are replaced, and a fetch
-    older than the one already landed for its pair is ignored, so landing
-    deliveries in any order leaves the latest fetch in place.
+    adds to every row (``read_landed`` removes it), and ``<raw>/fetches`` the
+    id, time and status of each date's fetches.  Only the (date, warehouse)
+    folders of the given fetches are replaced, and a fetch older than the one
+    already landed for its pair is ignored, so landing deliveries in any order
+    leaves the latest fetch in place.
     """
     spark = drops.sparkSession
-    counted = counted_fetches(drops)
+    log_columns = ["warehouse_id", "drop_id", "received_at", "http_status", "load_date"]
     log_path = f"{raw_root.rstrip('/')}/fetches"
-    if path_exists(spark, log_path):
-        landed = spark.read.parquet(log_path).select(
-            *FETCH_KEY, F.col("received_at").alias("_r"), F.col("drop_id").alias("_d")
-        )
-        counted = counted.join(landed, FETCH_KEY, "left").where(
-            F.col("_r").isNull()
-            | (F.col("received_at") > F.col("_r"))
-            | ((F.col("received_at") == F.col("_r")) & (F.col("drop_id") >= F.col("_d")))
-        ).drop("_r", "_d")
-        # The new fetches are fixed before the log they were checked against
-        # is replaced.
-        counted = counted.checkpoint()
+    counted = counted_fetches(drops)
+    log = counted.select(*log_columns)
     mode = "dynamic" if path_exists(spark, log_path) else "static"
-    # Both writes read the same fetches; keep them instead of computing
-    # the latest fetch per pair twice.
+    if mode == "dynamic":
+        # Only the log of the delivered dates is read.
+        dates = [row.load_date for row in drops.select("load_date").distinct().collect()]
+        landed = spark.read.parquet(log_path).where(F.col("load_date").isin(dates)).select(*log_columns)
+        log = latest_per_key(landed.unionByName(log), FETCH_KEY, ["received_at", "drop_id"]).checkpoint()
+        # The fetches are fixed before the log they were checked against is replaced.
+        counted = counted.join(log.select(*FETCH_KEY, "drop_id"), [*FETCH_KEY, "drop_id"], "left_semi").checkpoint()
     # An explicit task count keeps adaptive execution from merging the
     # small input into one task that writes every folder in turn.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = counted.repartition(tasks, *FETCH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = counted.repartition(tasks, *FETCH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     (
-        clustered.select("body", *FETCH_KEY)
+        counted.select("body", *FETCH_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("load_date", "warehouse_id")
         .text(f"{raw_root.rstrip('/')}/bodies")
     )
+    log = log if mode == "dynamic" else counted.select(*log_columns)
     (
-        clustered.select("drop_id", "received_at", "http_status", *FETCH_KEY)
+        log.repartition(tasks, "load_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
-        .partitionBy("load_date", "warehouse_id")
+        .partitionBy("load_date")
         .parquet(log_path)
     )
-    clustered.unpersist()
-    return read_landed(spark, raw_root)
+    counted.unpersist()
 
 
 def read_landed(
@@ -175,7 +172,7 @@ def body_items(drops: DataFrame) -> DataFrame:
     A non-object element gives a row of NULLs.  Bodies that are not a
     complete JSON array give no rows.
     """
-    exploded = drops.select(
+    exploded = with_repeated_fields(drops).select(
         "drop_id", F.posexplode(elements(parsed("body"))).alias("position", "e")
     )
     obj = is_object(F.col("e"))
@@ -195,7 +192,7 @@ def split_items(fetches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     element_rejects the other elements of those bodies (as JSON text);
     response_rejects the fetches with a reject reason, raw body kept.
     """
-    checked = fetches.withColumn("reason", reject_reason(F.col("http_status"), F.col("body")))
+    checked = with_repeated_fields(fetches).withColumn("reason", reject_reason(F.col("http_status"), F.col("body")))
     response_rejects = checked.where(F.col("reason").isNotNull())
     good = checked.where(F.col("reason").isNull())
     exploded = good.select(
@@ -269,13 +266,13 @@ def load_stock_items(
     warehouse.replace_dates(silver, table, dates=loaded)
     for kept in (silver, items, landed):
         kept.unpersist()
-    return read_dated(spark, layer_path(root, SILVER, table), ITEM_SCHEMA).select(*ITEM_COLUMNS)
+    return read_layer(spark, layer_path(root, SILVER, table), ITEM_SCHEMA).select(*ITEM_COLUMNS)
 
 
 def stock_items_for_date(spark: SparkSession, root: str, load_date: str, table: str = "stock_items") -> DataFrame:
     """The silver items of one load date (only that date's folder is read)."""
     return (
-        read_dated(spark, layer_path(root, SILVER, table), ITEM_SCHEMA)
+        read_layer(spark, layer_path(root, SILVER, table), ITEM_SCHEMA)
         .where(F.col("load_date") == F.lit(load_date).cast("date"))
         .select(*ITEM_COLUMNS)
     )

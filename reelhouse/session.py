@@ -29,8 +29,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
-    # a repeated field name is still complete JSON; the last one counts
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

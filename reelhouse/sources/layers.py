@@ -8,8 +8,6 @@ overwrite, so a rerun for one date replaces that date and nothing else.
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +32,8 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def write_dated(df: DataFrame, path: str, date_col: str = "load_date", dates: DataFrame | None = None) -> None:
     """Replace only the dates present in ``df``; other dates stay untouched.
 
-    ``dates`` holds the dates that were loaded.  Those that the folder has
-    rows of and ``df`` has not are emptied: one row of NULLs replaces theirs,
-    which ``read_dated`` leaves out.
+    ``dates`` holds the dates that were loaded.  Those without rows in ``df`` are
+    emptied if the folder has them: their files give way to one without rows.
 
     Rows are range-partitioned on the date and a hash of the row before the
     write.  The range bounds come from a sample, so a date holding a large
@@ -51,11 +48,7 @@ def write_dated(df: DataFrame, path: str, date_col: str = "load_date", dates: Da
     per-date staging and renaming of dynamic overwrite.
     """
     mode = "dynamic" if path_exists(df.sparkSession, path) else "static"
-    if dates is not None and mode == "dynamic":
-        before = df.sparkSession.read.schema(df.schema).parquet(path).select(date_col).distinct()
-        emptied = dates.select(date_col).distinct().join(before, date_col, "left_semi")
-        emptied = emptied.join(df.select(date_col).distinct(), date_col, "left_anti").checkpoint()
-        df = df.unionByName(emptied, allowMissingColumns=True)
+    emptied = _emptied(df, path, date_col, dates) if dates is not None and mode == "dynamic" else []
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(tasks, date_col, _row_hash(df, date_col))
@@ -64,6 +57,16 @@ def write_dated(df: DataFrame, path: str, date_col: str = "load_date", dates: Da
         .partitionBy(date_col)
         .parquet(path)
     )
+    for folder in emptied:
+        df.drop(date_col).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def _emptied(df: DataFrame, path: str, date_col: str, dates: DataFrame) -> list[str]:
+    """Folders of the ``dates`` that ``df`` has no rows of.  Only calendar days
+    reach the Spark driver."""
+    without_rows = dates.select(date_col).distinct().join(df.select(date_col).distinct(), date_col, "left_anti")
+    folders = [f"{path.rstrip('/')}/{date_col}={row[0]}" for row in without_rows.collect()]
+    return [folder for folder in folders if path_exists(df.sparkSession, folder)]
 
 
 def _row_hash(df: DataFrame, date_col: str):
@@ -77,17 +80,9 @@ def _row_hash(df: DataFrame, date_col: str):
     return F.xxhash64(*cols) if cols else F.lit(0)
 
 
-def read_dated(
-    spark: SparkSession, path: str, schema: StructType | None = None, date_col: str = "load_date"
-) -> DataFrame:
-    """The rows of a dated folder, without the marks of emptied dates."""
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    values = [F.col(c).isNotNull() for c in rows.columns if c != date_col]
-    return rows.where(functools.reduce(operator.or_, values))
-
-
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A layer's rows; with ``schema`` also of a layer that never had any."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def _file_system(spark: SparkSession, path: str):

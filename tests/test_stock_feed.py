@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.plans import stock_feed as s
-from reelhouse.sources.layers import read_dated
 from reelhouse.sources.warehouse import FolderWarehouse
 from tests.compare import assert_same, duck
 
@@ -17,6 +16,11 @@ def _drops(spark, tables_dir):
     return spark.read.parquet(os.path.join(tables_dir, "stock_drops.parquet"))
 
 
+def _landed(drops, raw):
+    s.land_drops(drops, raw)
+    return s.read_landed(drops.sparkSession, raw)
+
+
 def test_no_data_days(spark, tables_dir):
     got = s.stock_no_data_days(_drops(spark, tables_dir))
     assert_same(got, duck(tables_dir), s.STOCK_NO_DATA_DAYS_SQL)
@@ -34,7 +38,7 @@ def test_body_items(spark, tables_dir):
 
 def test_daily_load_and_reports(spark, tables_dir, scratch_dir):
     drops = _drops(spark, tables_dir)
-    landed = s.land_drops(drops, f"{scratch_dir}/raw")
+    landed = _landed(drops, f"{scratch_dir}/raw")
     # the landing zone holds exactly the counted fetches, bodies unchanged
     assert landed.exceptAll(s.counted_fetches(drops)).count() == 0
     assert s.counted_fetches(drops).exceptAll(landed).count() == 0
@@ -73,7 +77,7 @@ def test_late_fetch_replaces_landed_one(spark, scratch_dir):
     )
     raw = f"{scratch_dir}/raw"
     s.land_drops(df.where("drop_id = 2"), raw)
-    landed = s.land_drops(df.where("drop_id <> 2"), raw)  # older fetch arrives later
+    landed = _landed(df.where("drop_id <> 2"), raw)  # older fetch arrives later
     got = {(r.warehouse_id, r.drop_id) for r in landed.collect()}
     assert got == {(7, 2), (8, 3)}
     items, _, rejects = s.split_items(landed)
@@ -94,7 +98,7 @@ def test_landing_keeps_any_body_exactly(spark, scratch_dir):
     bodies = ["", "[]\n", '[{"product_id": 1,\n "date": "2024-01-01"}]', "\n\n<html>\r\n</html>\n"]
     rows = [(i, i, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 5), 200, b) for i, b in enumerate(bodies)]
     df = spark.createDataFrame(rows, "drop_id bigint, warehouse_id bigint, load_date date, received_at timestamp_ntz, http_status int, body string")
-    landed = {r.warehouse_id: r.body for r in s.land_drops(df, f"{scratch_dir}/raw").collect()}
+    landed = {r.warehouse_id: r.body for r in _landed(df, f"{scratch_dir}/raw").collect()}
     assert landed == dict(enumerate(bodies))
 
 
@@ -114,9 +118,9 @@ def test_refetch_removes_what_it_supersedes(spark, scratch_dir):
         s.land_drops(_fetches(spark, rows), f"{scratch_dir}/raw")
         silver = s.load_stock_items(spark, f"{scratch_dir}/raw", scratch_dir, target)
         found = sorted((r.load_date.day, r.product_id) for r in silver.collect())
-        for rows in (target.read("stock_items"), read_dated(spark, f"{scratch_dir}/bronze/stock_items")):
+        for rows in (target.read("stock_items"), spark.read.parquet(f"{scratch_dir}/bronze/stock_items")):
             assert sorted((r.load_date.day, r.product_id) for r in rows.collect()) == found
-        rejects = read_dated(spark, f"{scratch_dir}/rejects/stock_responses").collect()
+        rejects = spark.read.parquet(f"{scratch_dir}/rejects/stock_responses").collect()
         return found, sorted(r.load_date.day for r in rejects)
 
     first = [(1, 1, 1, 200, item % 5), (2, 1, 2, 200, item % 6), (3, 1, 3, 500, "<html>"), (4, 1, 4, 200, item % 7)]
@@ -157,6 +161,14 @@ def test_only_complete_json_is_accepted(spark):
     assert items == {0: 105, 1: 105, 11: None}
 
 
+def test_a_repeated_field_is_complete_json_in_any_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")  # Spark's default
+    body = '[{"product_id": 1, "product_id": 2, "date": "2025-05-01"}]'
+    drops = _fetches(spark, [(1, 1, 1, 200, body)])
+    assert s.stock_drop_rejects(drops).count() == 0
+    assert [r.product_id for r in s.body_items(drops).collect()] == [2]
+
+
 def test_a_daily_run_loads_its_dates_only(spark, tables_dir, scratch_dir):
     dates = [r[0] for r in _drops(spark, tables_dir).select("load_date").distinct().orderBy("load_date").take(2)]
     first, second = (d.isoformat() for d in dates)
