@@ -1,26 +1,101 @@
 """Licences named or quoted in texts, recognised sentence by sentence.
 
-Each sentence of a text is normalised and looked up among known licence
-sentences.  The identifiers found, in their order in the text, are then
-matched against rules: the sequences of sentences that make up a licence.
+A text is reduced to its words, and known licence sentences are looked up in
+them, wherever lines break.  The identifiers found, in their order in the text,
+are then matched against rules: the sequences of sentences that make up a
+licence.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
+import itertools
 import operator
 import re
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Licence sentences and their identifiers.  {name} stands for up to NAME_WORDS
-# words that differ from text to text: a holder, an organisation, a work.
+# Licences by SPDX identifier, with the names that people call them by.
+NAMES = {
+    "MIT": ("MIT License", "MIT", "Expat License"),
+    "ISC": ("ISC License",),
+    "0BSD": ("Zero-Clause BSD License", "BSD Zero Clause License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License",
+    ),
+    "BSD-4-Clause": ("BSD 4-Clause License", "4-Clause BSD License", "Original BSD License"),
+    "Apache-2.0": (
+        "Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache License v2", "Apache 2.0 License",
+        "Apache 2 License", "Apache 2.0", "Apache-2.0 License", "Apache Software License 2.0",
+        "Apache Software License, Version 2.0",
+    ),
+    "MPL-1.1": ("Mozilla Public License 1.1", "Mozilla Public License, Version 1.1"),
+    "MPL-2.0": (
+        "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0",
+        "MPLv2",
+    ),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, Version 1.0"),
+    "EPL-2.0": (
+        "Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0",
+        "Eclipse Public License v. 2.0",
+    ),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"),
+    "Zlib": ("zlib License", "zlib/libpng License"),
+    "Unlicense": ("Unlicense",),
+    "WTFPL": ("Do What The Fuck You Want To Public License", "WTFPL"),
+    "Artistic-2.0": ("Artistic License 2.0", "Artistic License, Version 2.0"),
+    "OFL-1.1": ("SIL Open Font License, Version 1.1", "SIL Open Font License 1.1", "Open Font License 1.1"),
+    "CC0-1.0": (
+        "CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal",
+    ),
+}
+
+# GNU licences come in versions, each alone or with all later ones.
+GNU = {
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL"),
+    "LGPL": ("GNU Lesser General Public License", "GNU LGPL", "LGPL"),
+    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL"),
+}
+GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.1", "3.0"), "AGPL": ("3.0",)}
+for family, names in GNU.items():
+    for version in GNU_VERSIONS[family]:
+        short = version.removesuffix(".0")
+        numbered = [f"{name}{link}{v}" for name in names for link in (" ", " v", ", version ", "v") for v in {short, version}]
+        NAMES[f"{family}-{version}-only"] = tuple(n + only for n in numbered for only in ("", " only"))
+        NAMES[f"{family}-{version}-or-later"] = tuple(
+            n + later for n in numbered for later in ("+", " or later", " or any later version", " or (at your option) any later version")
+        )
+
+# Creative Commons licences combine conditions, each with a long and a short name.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for (short, long), (version, kind) in itertools.product(CREATIVE_COMMONS.items(), (("4.0", "International"), ("3.0", "Unported"))):
+    NAMES[f"CC-{short}-{version}"] = tuple(
+        f"{name} {version}{more}{end}"
+        for name in (f"CC {short}", f"Creative Commons {long}", f"Creative Commons {short}")
+        for more in ("", f" {kind}")
+        for end in ("", " License")
+    )
+
+# How a text says which licence it is under; a name follows.
+STATED = [
+    f"{how} under {terms}{article}"
+    for how in ("licensed", "released", "distributed", "available", "published", "provided", "shared")
+    for terms in ("", "the terms of ", "the terms and conditions of ")
+    for article in ("", "the ", "a ", "an ")
+]
+
+# Other licence sentences and their identifiers.  {name} stands for words that
+# differ from text to text: a holder, an organisation, a work.
 SENTENCES = {
-    "Released under the MIT License": "mit-named",
-    "Licensed under the MIT License": "mit-named",
-    "This project is licensed under the MIT License": "mit-named",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
     " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
     " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
@@ -30,6 +105,10 @@ SENTENCES = {
     " of the Software": "mit-notice",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
     " granted, provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted. THE SOFTWARE IS PROVIDED": "0bsd-grant",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
     " the following conditions are met": "bsd-grant",
     "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
@@ -46,101 +125,101 @@ SENTENCES = {
     " prior written permission": "bsd-names",
     "The names of {name} may not be used to endorse or promote products derived from this software without specific"
     " prior written permission": "bsd-names",
-    "Licensed under the Apache License, Version 2.0": "apache-2-named",
-    "Licensed under the Apache License, Version 2.0 (the \"License\")": "apache-2-header",
+    "Apache License Version 2.0, January 2004": "apache-2-title",
+    "licenses this file to you under the Apache License, Version 2.0": "apache-2-file",
     "You may not use this file except in compliance with the License": "apache-2-comply",
     "You may obtain a copy of the License at": "license-copy-at",
-    "This work is licensed under the GNU General Public License, version 2": "gpl-2-named",
-    "This work is licensed under the GNU General Public License, version 3": "gpl-3-named",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-    " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-    " option) any later version": "gpl-3-or-later",
-    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
-    " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
-    " option) any later version": "gpl-2-or-later",
-    "This work is licensed under the GNU Lesser General Public License, version 2.1": "lgpl-2.1-named",
-    "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl-3-named",
-    "This work is licensed under the GNU Affero General Public License, version 3": "agpl-3-named",
-    # without "This library is free software", where often a product's name stands
-    "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
-    " Free Software Foundation, either version 3 of the License, or (at your option) any later version":
-        "gpl-3-or-later",
-    "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
-    " Free Software Foundation; either version 2 of the License, or (at your option) any later version":
-        "gpl-2-or-later",
-    "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
-    " the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version":
-        "lgpl-2.1-or-later",
-    "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
-    " the Free Software Foundation, either version 3 of the License, or (at your option) any later version":
-        "lgpl-3-or-later",
-    "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by"
-    " the Free Software Foundation, either version 3 of the License, or (at your option) any later version":
-        "agpl-3-or-later",
+    "GNU General Public License Version 2, June 1991": "gpl-2-title",
+    "GNU General Public License Version 3, 29 June 2007": "gpl-3-title",
+    "GNU Lesser General Public License Version 2.1, February 1999": "lgpl-2.1-title",
+    "GNU Lesser General Public License Version 3, 29 June 2007": "lgpl-3-title",
+    "GNU Affero General Public License Version 3, 19 November 2007": "agpl-3-title",
+    "Mozilla Public License Version 1.1": "mpl-1-title",
+    "Mozilla Public License Version 2.0": "mpl-2-title",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2-header",
-    "Licensed under CC BY 4.0": "cc-by-4-named",
-    "Licensed under CC BY-SA 4.0": "cc-by-sa-4-named",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc-4-named",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4-named",
-    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License":
-        "cc-by-sa-4-named",
-    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License":
-        "cc-by-nc-4-named",
-    "Licensed under CC0 1.0": "cc0-named",
-    "CC0 1.0 Universal": "cc0-named",
-    "To the extent possible under law, {name} has waived all copyright and related or neighboring rights to {name}":
+    "Creative Commons Legal Code CC0 1.0 Universal": "cc0-title",
+    "To the extent possible under law, {name} has waived all copyright and related or neighboring rights to":
         "cc0-waiver",
     "You should have received a copy of the CC0 Public Domain Dedication along with this software": "cc0-copy",
     "This is free and unencumbered software released into the public domain": "unlicense-grant",
     "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
     " alter it and redistribute it freely, subject to the following restrictions": "zlib-grant",
-    "Distributed under the Boost Software License, Version 1.0": "boost-named",
+    "Boost Software License - Version 1.0 - August 17th, 2003": "boost-title",
     "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0":
         "epl-2-header",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0":
+        "epl-1-header",
 }
-NAME_WORDS = 24
+
+# The notice of a GNU licence; a product's name often stands before it.
+for family, version in ((f, v) for f in GNU for v in GNU_VERSIONS[f]):
+    redistribute = f"You can redistribute it and/or modify it under the terms of the {GNU[family][0]}"
+    number = version.removesuffix(".0")
+    publisher = " as published by the Free Software Foundation"
+    SENTENCES |= {
+        f"{redistribute}{publisher}, either version {number} of the License, or (at your option) any later version":
+            f"{family}-{version}-or-later",
+        f"{redistribute}{publisher}, version {number} of the License": f"{family}-{version}-only",
+        f"{redistribute}{publisher}, version {number}": f"{family}-{version}-only",
+        f"{redistribute} version {number}{publisher}": f"{family}-{version}-only",
+        f"{redistribute}, version {number},{publisher}": f"{family}-{version}-only",
+    }
+
+SENTENCES |= {f"SPDX-License-Identifier: {license_id}": license_id for license_id in NAMES}
+SENTENCES |= {f"SPDX-License-Identifier: {f}-{v}": f"{f}-{v}-only" for f in GNU for v in GNU_VERSIONS[f]}
+SENTENCES |= {f"SPDX-License-Identifier: {f}-{v}+": f"{f}-{v}-or-later" for f in GNU for v in GNU_VERSIONS[f]}
 
 # Licences and the sentences that state them.  At each place the first rule
-# that fits is taken, so longer rules stand before their own beginnings.
+# that fits is taken, so longer rules stand before their own beginnings.  A
+# full licence often ends with the notice to put on one's own files.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
-    ("MIT", ("mit-named",)),
     ("ISC", ("isc-grant",)),
+    ("0BSD", ("0bsd-grant",)),
     ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("Apache-2.0", ("apache-2-header", "apache-2-comply", "license-copy-at")),
-    ("Apache-2.0", ("apache-2-header",)),
-    ("Apache-2.0", ("apache-2-named",)),
-    ("GPL-2.0-only", ("gpl-2-named",)),
-    ("GPL-3.0-only", ("gpl-3-named",)),
-    ("GPL-2.0-or-later", ("gpl-2-or-later",)),
-    ("GPL-3.0-or-later", ("gpl-3-or-later",)),
-    ("LGPL-2.1-only", ("lgpl-2.1-named",)),
-    ("LGPL-3.0-only", ("lgpl-3-named",)),
-    ("LGPL-2.1-or-later", ("lgpl-2.1-or-later",)),
-    ("LGPL-3.0-or-later", ("lgpl-3-or-later",)),
-    ("AGPL-3.0-only", ("agpl-3-named",)),
-    ("AGPL-3.0-or-later", ("agpl-3-or-later",)),
+    ("Apache-2.0", ("apache-2-title", "Apache-2.0", "apache-2-comply", "license-copy-at")),
+    ("Apache-2.0", ("apache-2-title",)),
+    ("Apache-2.0", ("apache-2-file", "apache-2-comply", "license-copy-at")),
+    ("Apache-2.0", ("apache-2-file",)),
+    ("Apache-2.0", ("Apache-2.0", "apache-2-comply", "license-copy-at")),
+    ("GPL-2.0-only", ("gpl-2-title", "GPL-2.0-or-later")),
+    ("GPL-2.0-only", ("gpl-2-title",)),
+    ("GPL-3.0-only", ("gpl-3-title", "GPL-3.0-or-later")),
+    ("GPL-3.0-only", ("gpl-3-title",)),
+    ("LGPL-2.1-only", ("lgpl-2.1-title", "LGPL-2.1-or-later")),
+    ("LGPL-2.1-only", ("lgpl-2.1-title",)),
+    ("LGPL-3.0-only", ("lgpl-3-title",)),
+    ("AGPL-3.0-only", ("agpl-3-title", "AGPL-3.0-or-later")),
+    ("AGPL-3.0-only", ("agpl-3-title",)),
+    ("MPL-1.1", ("mpl-1-title", "mpl-1-title", "apache-2-comply", "license-copy-at")),
+    ("MPL-1.1", ("mpl-1-title",)),
+    ("MPL-2.0", ("mpl-2-title", "mpl-2-header", "license-copy-at")),
+    ("MPL-2.0", ("mpl-2-title", "mpl-2-header")),
+    ("MPL-2.0", ("mpl-2-title",)),
     ("MPL-2.0", ("mpl-2-header", "license-copy-at")),
     ("MPL-2.0", ("mpl-2-header",)),
-    ("CC-BY-4.0", ("cc-by-4-named",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4-named",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4-named",)),
-    ("CC0-1.0", ("cc0-named",)),
+    ("CC0-1.0", ("cc0-title", "CC0-1.0")),
+    ("CC0-1.0", ("cc0-title",)),
     ("CC0-1.0", ("cc0-waiver",)),
     ("CC0-1.0", ("cc0-copy",)),
     ("Unlicense", ("unlicense-grant",)),
     ("Zlib", ("zlib-grant",)),
-    ("BSL-1.0", ("boost-named",)),
+    ("BSL-1.0", ("boost-title",)),
     ("EPL-2.0", ("epl-2-header",)),
+    ("EPL-1.0", ("epl-1-header",)),
+    *((license_id, (license_id,)) for license_id in NAMES),
 )
 
-# Every known sentence has one of these in it; other texts are not cut up.
-CUES = ("licen", "permi", "redistribut", "cc0", "waived all", "unencumbered", "advertising materials")
+# Every known sentence has one of these in it; other texts are not searched.
+CUES = (
+    "licen", "permi", "redistribut", "cc0", "waived all", "unencumbered", "advertising materials", "creative commons",
+    *(f"{how} under" for how in ("released", "distributed", "available", "published", "provided", "shared")),
+)
 
-FRAGMENT = re.compile(r"[^\n]+?(?:[.:;!?](?=\s)|(?=\n)|\Z)")
-WORD = re.compile(r"[a-z0-9]+")
+WORD = re.compile(r"[a-z0-9]+\+?")
+CLOSING = re.compile(r"[^\w\s]*")
 
 Found = tuple[str, int, int]
 
@@ -149,53 +228,70 @@ def words_of(text: str) -> tuple[str, ...]:
     return tuple(WORD.findall(text.lower().replace("licence", "license")))
 
 
-def _with_names(sentence: str) -> re.Pattern:
-    """The words of a sentence, any few words standing for each name."""
-    name = rf"(?:[a-z0-9]+ ){{0,{NAME_WORDS - 1}}}[a-z0-9]+"
-    parts = (" ".join(words_of(part)) for part in sentence.split("{name}"))
-    return re.compile(f" {name} ".join(parts).strip())
+@functools.cache
+def _phrases() -> ahocorasick.Automaton:
+    """Finds the words of all known sentences in one pass over a text.
 
+    Sentences that name a licence, or have a name in them, are found in two
+    parts.  Each phrase comes with its length and its uses: which sentence it
+    belongs to, and whether it is the whole of it or one of the parts."""
+    uses: dict[str, set] = {}
 
-KNOWN = {words_of(sentence): name for sentence, name in SENTENCES.items() if "{name}" not in sentence}
-NAMING = [(_with_names(sentence), name) for sentence, name in SENTENCES.items() if "{name}" in sentence]
-NAMING_FIRST_WORDS = {words_of(sentence)[0] for sentence in SENTENCES if "{name}" in sentence}
-FIRST_WORDS = {words[0] for words in KNOWN} | NAMING_FIRST_WORDS
-MOST_WORDS = max(len(words_of(sentence)) + sentence.count("{name}") * (NAME_WORDS - 1) for sentence in SENTENCES)
+    def add(text: str, *use: str) -> None:
+        uses.setdefault(" ".join(words_of(text)), set()).add(use)
 
-
-def _naming(words: tuple[str, ...]) -> str | None:
-    """Identifier of the sentence with names that the words make up."""
-    if words[0] not in NAMING_FIRST_WORDS:
-        return None
-    joined = " ".join(words)
-    return next((name for sentence, name in NAMING if sentence.fullmatch(joined)), None)
+    for stated in STATED:
+        add(stated, "stated", "", "")
+    for license_id, names in NAMES.items():
+        for name in names:
+            add(name, "license", license_id, "")
+    for sentence, identifier in SENTENCES.items():
+        before, name, after = sentence.partition("{name}")
+        add(before, "before" if name else "whole", identifier, after)
+        if name:
+            add(after, "after", identifier, after)
+    found = ahocorasick.Automaton()
+    for phrase, used in uses.items():
+        found.add_word(f" {phrase} ", (len(phrase), sorted(used)))
+    found.make_automaton()
+    return found
 
 
 def known_sentences(text: str) -> list[Found]:
     """Identifiers of the licence sentences of a text, with their places.
 
-    A text is cut at line ends and after punctuation; the longest run of
-    neighbouring pieces that makes up a known sentence counts, so sentences
-    may be wrapped over lines.  Of a sentence with names the shortest counts:
-    a name at its end would take in the words that follow.
+    Of sentences that begin at the same word the longest counts, and sentences
+    do not overlap.  A name may have any number of words: the sentence begins
+    at the last place before its end where it can.
     """
-    pieces = [(m.start(), m.end(), words_of(m.group())) for m in FRAGMENT.finditer(text)]
-    pieces = [piece for piece in pieces if piece[2]]
-    found, at = [], 0
-    while at < len(pieces):
-        best, words = None, ()
-        if pieces[at][2][0] in FIRST_WORDS:
-            for last in range(at, len(pieces)):
-                words += pieces[last][2]
-                if len(words) > MOST_WORDS:
-                    break
-                known = KNOWN.get(words) or (None if best else _naming(words))
-                if known:
-                    best = known, last
-        if best:
-            found.append((best[0], pieces[at][0], pieces[best[1]][1]))
-            at = best[1]
-        at += 1
+    lowered = text.lower()
+    if len(lowered) != len(text):  # a few letters get longer, which would shift places
+        lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    words = [(m.start(), m.end(), m.group().replace("licence", "license")) for m in WORD.finditer(lowered)]
+    starts = [0, *itertools.accumulate(len(word) + 1 for _, _, word in words)]
+    begun: dict[tuple[str, str], int] = {}  # where sentences with a name last began
+    stated: dict[int, int] = {}  # where a licence may follow, and the sentence's start
+    spans = []
+    for end, (length, uses) in _phrases().iter(f" {' '.join(word for _, _, word in words)} "):
+        start = end - length - 1
+        for part, identifier, after in uses:
+            if part == "stated":
+                stated[end] = start
+            elif part == "before":
+                begun[identifier, after] = start
+            elif part == "whole":
+                spans.append((start, -end, identifier))
+            elif part == "license" and start in stated:
+                spans.append((stated[start], -end, identifier))
+            elif part == "after" and (identifier, after) in begun:
+                spans.append((begun.pop((identifier, after)), -end, identifier))
+    found, free = [], 0
+    for start, end, identifier in sorted(spans):
+        if start >= free:
+            free = -end
+            first, last = bisect.bisect_left(starts, start), bisect.bisect_left(starts, free) - 1
+            stop = words[last][1]
+            found.append((identifier, words[first][0], CLOSING.match(text, stop).end()))
     return found
 
 
