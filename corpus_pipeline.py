@@ -24,9 +24,9 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose probability of being toxic is below a half."""
+    """Documents that are not more likely toxic than not."""
     scored = queries.toxicity_scores(spark, _set_aside(docs), sf_dir)
-    return scored.where(F.col("toxicity.toxic") < queries.TOXIC_FROM).select("document.*")
+    return scored.where(F.col("toxicity.toxic") <= queries.TOXIC_ABOVE).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,16 +50,15 @@ def exact_duplicates(
 def without_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
-    """``docs`` with one document of each text, all its columns unchanged.
+    """``docs`` with one row of each text, all its columns unchanged.
 
-    Dropped rows are matched on id and text together, so rows that reuse an
-    id for another text stay; rows without an id stay.
+    The row with the smallest or largest id stays; among rows without an id, or
+    with the same one, the first or last in the table.  ``docs`` must read the same each
+    time, as a stored table does.
     """
-    found = exact_duplicates(docs, id_col, text_col, keep)
-    dropped = found.where(~F.col("kept") & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_sha")
-    )
-    sha: Column = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    return docs.join(
-        dropped, (docs[id_col] == dropped["dropped_id"]) & (sha == dropped["dropped_sha"]), "left_anti"
-    )
+    known = F.col(id_col).isNotNull() if keep == "largest" else F.col(id_col).isNull()
+    rows = docs.select("*", F.monotonically_increasing_id().alias("table_row"))
+    key = F.struct(known, F.col(id_col), F.col("table_row").alias("row"))
+    found = exact_duplicates(rows.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", keep)
+    dropped = found.where(~F.col("kept")).select(F.col("key.row").alias("table_row"))
+    return rows.join(dropped, "table_row", "left_anti").select(*docs.columns)

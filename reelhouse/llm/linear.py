@@ -98,9 +98,12 @@ def fit_out_of_fold(
     that did not see it.  The curve is fitted on those unseen margins.
 
     Where the rows' values depend on labels, ``rows`` is a function that gives
-    all rows from the numbers of those fitted on.  ``scales`` gives each feature's weight in the fit, worked out from the
-    rows fitted on alone.
+    all rows from the numbers of those fitted on.  ``scales`` gives each
+    feature's weight in the fit, worked out from the rows fitted on alone.
+    Without any rows, the model finds both labels equally likely.
     """
+    if not len(labels):
+        return Linear(np.zeros(features + 1), 1.0, 0.0), np.zeros(0)
 
     def fit(chosen: list[Row], target: np.ndarray) -> np.ndarray:
         if scales is None:
@@ -129,18 +132,22 @@ def labelled_sample(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_cols: list[str], rows: int
 ) -> DataFrame:
     """``text`` and labels of at most ``rows`` labelled documents, chosen by a
-    hash of their id.  Only this many ids are broadcast."""
+    hash of their id.  Only this many ids are broadcast.  Of an id that several
+    documents or labels have, one is taken."""
     known = labels.dropna(subset=[id_col, *label_cols]).select(
         F.col(id_col).alias("sampled_id"), *label_cols
     )
     order = F.xxhash64("sampled_id", F.lit(1)), F.col("sampled_id"), *map(F.col, label_cols)
     chosen = known.orderBy(*order).limit(rows)
     texts = docs.select(F.col(id_col).alias("sampled_id"), F.col(text_col).alias("text"))
-    return texts.join(F.broadcast(chosen), "sampled_id")
+    found = texts.join(F.broadcast(chosen), "sampled_id")
+    one = F.min(F.struct(*label_cols, "text")).alias("one")
+    return found.groupBy("sampled_id").agg(one).select("sampled_id", "one.*")
 
 
 def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) -> bytes:
-    """Run ``fit`` on the whole (bounded) sample in one executor task."""
+    """Run ``fit`` on the whole (bounded) sample in one executor task; with no
+    labelled documents, on no rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [batch for batch in batches if len(batch)]
@@ -149,6 +156,4 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) -> byte
             yield pd.DataFrame({"model": [fit(rows)]})
 
     fitted = sample.repartition(1).mapInPandas(run, "model binary").first()
-    if fitted is None:
-        raise ValueError("no labelled documents to fit a classifier on")
-    return bytes(fitted["model"])
+    return fit(pd.DataFrame(columns=sample.columns)) if fitted is None else bytes(fitted["model"])

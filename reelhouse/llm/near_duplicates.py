@@ -261,10 +261,14 @@ def without_near_duplicates(
     shingle_words: int = 4,
     max_bits: int = 4,
 ) -> DataFrame:
-    """``docs`` with the smallest id of each near-duplicate group, all its
-    columns unchanged.  Rows without an id stay."""
-    found = simhash_near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("dropped_id")
-    )
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each near-duplicate group, all its columns
+    unchanged: the one with the smallest id, or the first in the table where ids
+    are missing or repeated.  ``docs`` must read the same each time, as a stored
+    table does."""
+    rows = docs.select("*", F.monotonically_increasing_id().alias("table_row"))
+    texts = rows.select("table_row", F.col(text_col).alias("text"), F.col(id_col).alias("id_in_table"))
+    found = simhash_near_duplicates(texts, "table_row", "text", shingle_words, max_bits, keep=("id_in_table",))
+    order = F.struct(F.col("id_in_table").isNull(), "id_in_table", F.col("table_row").alias("row"))
+    first = found.groupBy("component_id").agg(F.min(order)["row"].alias("stays"))
+    dropped = found.join(first, "component_id").where(F.col("table_row") != F.col("stays")).select("table_row")
+    return rows.join(dropped, "table_row", "left_anti").select(*docs.columns)

@@ -74,7 +74,8 @@ def pack_documents(
     ``length`` gives a document's tokens.  Documents longer than a sequence
     are cut into pieces; every token is placed exactly once.
 
-    Documents are dealt by a hash of their id into groups that fill about
+    Documents are dealt by a hash of their id (without one, of their length,
+    source and cluster) into groups that fill about
     ``SEQUENCES_PER_GROUP`` sequences each, and every group is packed by one
     task from ids and lengths alone.  The number of groups grows with the
     corpus; a group's size does not.
@@ -96,13 +97,14 @@ def pack_documents(
     )
     total = rows.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (capacity * SEQUENCES_PER_GROUP)))
+    dealt = F.when(F.col("id").isNotNull(), F.xxhash64("id"))
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(capacity).cast("long"))
     pieces = rows.select(
         "id",
         "length",
         F.when(~F.col("no_source"), F.col("source_hash")).alias("source"),
         F.when(~F.col("no_cluster"), F.col("cluster_hash")).alias("cluster"),
-        F.pmod(F.xxhash64("id"), F.lit(groups)).cast("long").alias("group"),
+        F.pmod(F.coalesce(dealt, F.xxhash64("length", "source_hash", "cluster_hash")), F.lit(groups)).cast("long").alias("group"),
         F.posexplode(starts).alias("piece", "piece_start"),
     ).withColumn("n_tokens", F.least(F.lit(capacity), F.col("length") - F.col("piece_start")))
 

@@ -28,7 +28,7 @@ from reelhouse.session import work_dir
 SHARDS = 24
 SEQUENCE_BYTES = 8192
 KEEP_FROM = 0.3
-TOXIC_FROM = 0.5
+TOXIC_ABOVE = 0.5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -143,7 +143,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         F.col("toxicity.low_quality").alias("low_quality_probability"),
         F.col("toxicity.toxic").alias("toxic_probability"),
-        (F.col("toxicity.toxic") >= TOXIC_FROM).alias("toxic"),
+        (F.col("toxicity.toxic") > TOXIC_ABOVE).alias("toxic"),
     )
 
 
