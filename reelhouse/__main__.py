@@ -27,6 +27,7 @@ from reelhouse import jobs
 from reelhouse.plans import (
     activity,
     baskets,
+    bookkeeping,
     catalog,
     costars,
     current_rentals,
@@ -42,12 +43,15 @@ from reelhouse.session import apply_recommended_conf
 from reelhouse.sources.warehouse import FolderWarehouse
 from reelhouse.streaming import payments, rentals, stock
 
-REPORT_MODULES = (reports, catalog, activity, revenue, costars, estimates, models, star_schema, baskets, forecast, source_queries)
+REPORT_MODULES = (
+    reports, catalog, activity, revenue, costars, estimates, models, star_schema, baskets, bookkeeping,
+    forecast, source_queries,
+)
 JOB_NAMES = (
     "store_tables_to_bronze", "silver_distinct_tables", "silver_to_warehouse",
     "medallion_all_tables", "stock_drops_landing", "stock_items_daily_load",
     "stock_items_for_date", "stock_day_run", "stock_drop_rejects", "stock_no_data_days", "stock_body_items",
-    "stock_outs_per_product", "stock_out_streaks", "stock_feed_health", "rental_backup_csv",
+    "stock_outs_per_product", "stock_out_streaks", "stock_feed_health", "rental_backup_csv", "backup_restore",
     "rental_quality_quarantine",
 )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import medallion, stock_feed
 from reelhouse.plans.activity import rental_quality_quarantine as _quarantine
 from reelhouse.plans.backup import rental_backup_csv as _backup
+from reelhouse.plans.backup import restore_backup, restore_report
 from reelhouse.plans.erasure import erase_renters, without_erased
 from reelhouse.session import work_dir
 from reelhouse.sources.layers import write_snapshot
@@ -222,6 +223,21 @@ def rental_backup_csv(
     return _backup(spark, tables_root, backup_root=root, backup_date=backup_date)
 
 
+def backup_restore(
+    spark: SparkSession, tables_root: str, backup_date: str | None = None, backup_root: str | None = None,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Rebuild tables from the backup of ``backup_date`` and report what it could
+    not give back.  Without a backup folder, a new backup is made and tried."""
+    root = _out(spark, out_root, "restore")
+    if backup_root is None:
+        backup_date, backup_root = backup_date or "2025-12-31", f"{root}/backups"
+        rental_backup_csv(spark, tables_root, backup_date, backup_root)
+    return restore_report(
+        RentalTables(spark, tables_root), restore_backup(spark, backup_root, backup_date, f"{root}/restored")
+    )
+
+
 def renter_erasure(
     spark: SparkSession, customer_ids: Sequence[int] | DataFrame, out_root: str, backup_root: str | None = None,
     warehouse=None,

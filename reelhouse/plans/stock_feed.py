@@ -422,3 +422,44 @@ def stock_items_for_all_dates(spark: SparkSession, root: str, table: str = "stoc
     return spark.read.schema(ITEM_SCHEMA).parquet(layer_path(root, SILVER, table)).select(
         *ITEM_COLUMNS
     )
+
+
+def stock_out_lost_sales(drops: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per product that was ever out of stock, what was sold on those days and
+    what its other days lead one to expect.
+
+    ``sales`` has ``product_id``, ``day``, ``units`` and ``amount``.  Only days on which
+    some warehouse's counted fetch was accepted are looked at.  A product is
+    out on a day if any warehouse lists it.  Expected sales are the average of
+    the days in stock, times the days out; NULL if it never was in stock.
+    """
+    fetches = counted_fetches(drops)
+    accepted = fetches.where(reject_reason(F.col("http_status"), F.col("body")).isNull())
+    observed = accepted.select(F.col("load_date").alias("day")).distinct().checkpoint()  # calendar days
+    items, _, _ = split_items(fetches)
+    out = items.select("product_id", F.col("load_date").alias("day")).distinct().checkpoint()
+    sold = (
+        sales.groupBy("product_id", "day")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("units", "amount")])
+        .join(observed, "day")
+        .join(out.withColumn("out", F.lit(True)), ["product_id", "day"], "left")
+    )
+
+    def total(column: str, is_out: bool) -> Column:
+        return F.sum(F.when(F.col("out").isNotNull() == is_out, F.col(column)))
+
+    sums = sold.groupBy("product_id").agg(
+        *[total(c, is_out).alias(f"{c}_{'out' if is_out else 'in'}") for c in ("units", "amount") for is_out in (True, False)]
+    )
+    days = out.groupBy("product_id").agg(F.count(F.lit(1)).alias("out_days"))
+    in_days = F.lit(observed.count()) - F.col("out_days")
+
+    def expected(column: str) -> Column:
+        average = F.coalesce(column, F.lit(0.0)) / F.nullif(F.col("in_days"), F.lit(0))
+        return average * F.col("out_days")
+
+    return days.withColumn("in_days", in_days).join(sums, "product_id", "left").select(
+        "product_id", "out_days", "in_days",
+        F.coalesce("units_out", F.lit(0.0)).alias("sold_units"), expected("units_in").alias("expected_units"),
+        F.coalesce("amount_out", F.lit(0.0)).alias("sold_amount"), expected("amount_in").alias("expected_amount"),
+    )
