@@ -11,6 +11,7 @@ then compared one by one.
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import work_dir
+
 # Digits, letters (lower-cased) and every byte of a non-ASCII character form
 # words; everything else separates them.
 WORD_BYTES = bytes(
@@ -31,14 +34,33 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
-def item_windows(items: list[tuple[object, str | None]], window_words: int) -> dict[tuple, set]:
-    """Each distinct window with the ids of the items that hold it."""
-    found: dict[tuple, set] = defaultdict(set)
-    for item_id, text in items:
-        words = words_of(text)
-        for at in range(max(1, len(words) - window_words + 1) if words else 0):
-            found[tuple(words[at : at + window_words])].add(str(item_id))
-    return found
+def item_windows(text: str | None, window_words: int) -> set[bytes]:
+    """The distinct windows of an item, words separated by blanks."""
+    words = words_of(text)
+    return {
+        b" ".join(words[at : at + window_words])
+        for at in range(max(1, len(words) - window_words + 1) if words else 0)
+    }
+
+
+def stored_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct ``window`` of all items with the ``items`` that hold it, cut
+    in tasks and stored in the shared work folder."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(w, str(i)) for i, text in zip(batch["item_id"], batch["text"]) for w in item_windows(text, window_words)]
+            yield pd.DataFrame(found, columns=["window", "item_id"])
+
+    path = f"{work_dir(items.sparkSession, 'benchmark')}/windows"
+    texts = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    (
+        texts.mapInPandas(cut, "window binary, item_id string")
+        .groupBy("window")
+        .agg(F.collect_set("item_id").alias("items"))
+        .write.parquet(path)
+    )
+    return items.sparkSession.read.parquet(path)
 
 
 def word_rarity(docs: DataFrame, text_col: str, vocabulary: frozenset[bytes]) -> Counter:
@@ -91,7 +113,7 @@ def benchmark_overlap(
     item_col: str = "item_id",
     item_text_col: str = "text",
     window_words: int = 13,
-    block_items: int = 20_000,
+    block_bytes: int = 8 << 20,
     least_share: float = 0.05,
 ) -> DataFrame:
     """``docs`` with one more column ``overlap``: ``n_words``, ``n_hit``,
@@ -102,19 +124,23 @@ def benchmark_overlap(
     is hit; a document is contaminated when at least ``least_share`` of its
     words are, and at least one.
 
-    The benchmark is the query set: it is taken in blocks of ``block_items``
-    items, each sent to the tasks whole, and the documents are read once per
-    block and never shuffled.  NULL and empty texts have no words and are
+    The benchmark is the query set: its windows are taken in blocks of about
+    ``block_bytes``, each sent to the tasks whole, and the documents are read
+    twice per block and never shuffled.  NULL and empty texts have no words and are
     never contaminated; items without words match nothing; repeated items
     count once per id.  An empty benchmark hits nothing.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
+    windows = stored_windows(
+        benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")), window_words
+    )
+    total = windows.agg(F.sum(F.octet_length("window") + F.octet_length(F.array_join("items", ",")))).first()[0] or 0
+    blocks = math.ceil(total / block_bytes)
     found = []
-    rows = items.toLocalIterator()
-    while block := [(r["item_id"], r["text"]) for r in itertools.islice(rows, block_items)]:
-        windows = item_windows(block, window_words)
-        rarity = word_rarity(docs, text_col, frozenset(itertools.chain.from_iterable(windows)))
-        found.append(_scan(docs, _by_rarest_word(windows, rarity))(F.col(text_col)))
+    for block in range(blocks):
+        rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect()  # about block_bytes
+        index = {tuple(bytes(r["window"]).split()): r["items"] for r in rows}
+        rarity = word_rarity(docs, text_col, frozenset(itertools.chain.from_iterable(index)))
+        found.append(_scan(docs, _by_rarest_word(index, rarity))(F.col(text_col)))
     if not found:
         found.append(_scan(docs, {})(F.col(text_col)))
     base = docs.withColumn("overlap", F.array(*found))
@@ -146,7 +172,7 @@ def benchmark_overlap(
     )
 
 
-def _by_rarest_word(windows: dict[tuple, set], rarity: Counter) -> dict[bytes, list]:
+def _by_rarest_word(windows: dict[tuple, list], rarity: Counter) -> dict[bytes, list]:
     index: dict[bytes, list] = defaultdict(list)
     for window, ids in windows.items():
         place = min(range(len(window)), key=lambda i: (rarity[window[i]], window[i], i))

@@ -1,20 +1,23 @@
 """Sharding a corpus through fixed virtual slots.
 
-A record's slot depends on its id alone and never changes.  Which shard a
-slot belongs to is kept in a small versioned map; rebalancing edits the map
-and moves whole slots, so most records stay where they are.
+A record's slot depends on its text alone, so it never changes, and copies of a
+text are never in different shards.  Which shard a slot belongs to is kept in a
+small versioned map; rebalancing edits the map and moves whole slots, so most
+records stay where they are.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import shared_root
+
 VIRTUAL_SLOTS = 8192
+SLOT_PARTS = 32  # a slot's rows are numbered by this many tasks
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,8 @@ class SlotMap:
 
     def column(self, slot: Column) -> Column:
         """The shard of a slot column, as an expression."""
-        return _looked_up(self.shard_of, slot)
+        listed = F.split(F.lit(",".join(map(str, self.shard_of))), ",").cast("array<int>")
+        return F.element_at(listed, slot + 1)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Add this version to the map table at ``path``."""
@@ -72,7 +76,7 @@ class SlotMap:
             F.lit(self.version).alias("version"),
             F.lit(self.shards).alias("shards"),
             F.col("id").cast("int").alias("slot"),
-            self.column(F.col("id").cast("int")).cast("int").alias("shard"),
+            self.column(F.col("id").cast("int")).alias("shard"),
         ).write.mode("append").parquet(path)
 
     @classmethod
@@ -85,14 +89,8 @@ class SlotMap:
         return cls(version, rows[0]["shards"], tuple(r["shard"] for r in sorted(rows)))
 
 
-def _looked_up(values: Iterable[int], place: Column) -> Column:
-    """The value at a 0-based place of a small constant list."""
-    listed = F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
-    return F.element_at(listed, place + 1)
-
-
-def slot_of(id_col: Column, slots: int = VIRTUAL_SLOTS) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(slots)).cast("int")
+def slot_of(text: Column, slots: int = VIRTUAL_SLOTS) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(slots)).cast("int")
 
 
 def shard_documents(
@@ -104,7 +102,8 @@ def shard_documents(
     text_col: str = "text",
     slots: int = VIRTUAL_SLOTS,
 ) -> DataFrame:
-    """Place every row in one of ``shards`` shards of nearly equal bytes.
+    """Place every row in one of ``shards`` shards of nearly equal bytes, rows
+    with equal texts in the same one.
 
     Bytes are added up per virtual slot (one row per slot, however many
     records); the ``stored`` map, or a new one where none is given, is
@@ -114,9 +113,9 @@ def shard_documents(
     Returns one row per input row: the id column, ``size`` (UTF-8 bytes of
     the text, NULL as none, plus 8 for the id), ``text_crc32``,
     ``virtual_slot``, ``shard`` and ``place``, the row's number inside its
-    shard from 0 without gaps.  Rows without an id share one slot; repeated
-    rows share a slot and have places of their own.  An empty table gives an
-    empty result and a stored map.
+    shard from 0 without gaps.  Shards can only be equal as far as no text's copies
+    fill more than one.  Repeated rows and rows without an id have places of
+    their own.  An empty table gives an empty result and a stored map.
     """
     spark = docs.sparkSession
     slots = len(stored.shard_of) if stored else slots
@@ -125,30 +124,29 @@ def shard_documents(
         F.col(id_col).alias("id"),
         (F.octet_length(data) + 8).cast("long").alias("size"),
         F.crc32(data).alias("text_crc32"),
-        slot_of(F.col(id_col), slots).alias("virtual_slot"),
+        slot_of(data, slots).alias("virtual_slot"),
+        F.pmod(F.xxhash64(F.col(id_col)), F.lit(SLOT_PARTS)).alias("part"),
     )
-    sums = (
-        rows.groupBy("virtual_slot")
-        .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-        .collect()  # one row per virtual slot
+    shared_root(spark)
+    parts = (
+        rows.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).checkpoint()
     )
+    sums = parts.groupBy("virtual_slot").agg(F.sum("bytes")).collect()  # one row per virtual slot
     before = stored or SlotMap.initial(shards, slots)
-    current = before.rebalanced({r["virtual_slot"]: r["bytes"] for r in sums}, shards)
+    current = before.rebalanced(dict(map(tuple, sums)), shards)
     current.save(spark, map_path)
-    first_place, used = [0] * slots, [0] * shards
-    for r in sorted(sums, key=lambda r: r["virtual_slot"]):
-        shard = current.shard_of[r["virtual_slot"]]
-        first_place[r["virtual_slot"]] = used[shard]
-        used[shard] += r["rows"]
-    in_slot = F.row_number().over(
-        Window.partitionBy("virtual_slot").orderBy("id", "text_crc32", "size")
+    parts = parts.withColumn("shard", current.column(F.col("virtual_slot")))
+    earlier = Window.partitionBy("shard").orderBy("virtual_slot", "part").rowsBetween(Window.unboundedPreceding, -1)
+    first_places = parts.select(
+        "virtual_slot", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first_place")
     )
-    return rows.select(
+    in_part = F.row_number().over(Window.partitionBy("virtual_slot", "part").orderBy("id", "text_crc32", "size"))
+    # at most SLOT_PARTS rows per virtual slot are broadcast
+    return rows.withColumn("nth", in_part - 1).join(F.broadcast(first_places), ["virtual_slot", "part"]).select(
         F.col("id").alias(id_col),
         "size",
         "text_crc32",
         "virtual_slot",
-        current.column(F.col("virtual_slot")).cast("int").alias("shard"),
-        (_looked_up(first_place, F.col("virtual_slot")) + in_slot - 1).alias("place"),
+        "shard",
+        (F.col("first_place") + F.col("nth")).alias("place"),
     )
-

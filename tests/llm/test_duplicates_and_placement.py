@@ -4,6 +4,7 @@ versions on small made-up rows, odd ones included."""
 import hashlib
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import xxhash
@@ -92,8 +93,8 @@ def test_benchmark_overlap(spark):
                         hit.update(range(start, start + size))
                         ids.add(item_id)
         expected[i] = (len(words), len(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(words))
-    for block_items in (20_000, 4):
-        rows = benchmark_overlap(corpus(spark, texts), benchmark, block_items=block_items).collect()
+    for block_bytes in (8 << 20, 3000):
+        rows = benchmark_overlap(corpus(spark, texts), benchmark, block_bytes=block_bytes).collect()
         assert {r.doc_id: tuple(r.overlap) for r in rows} == expected
     assert benchmark_overlap(corpus(spark, texts), benchmark.limit(0)).where("overlap.n_hit > 0").count() == 0
 
@@ -108,6 +109,8 @@ def test_shards(spark, scratch_dir):
         places[r.shard].append(r.place)
         loads[r.shard] += r.size
     assert all(sorted(p) == list(range(len(p))) for p in places.values()) and set(places) == {0, 1, 2, 3}
+    assert len({(texts[r.doc_id] or "", r.shard) for r in rows}) == len({t or "" for t in texts})  # copies stay together
+    assert all(r.text_crc32 == zlib.crc32((texts[r.doc_id] or "").encode()) for r in rows)
     usual = corpus(spark, texts[:-1])  # without the one text larger than a shard's share
     found = shard_documents(usual, 4, f"{scratch_dir}/usual").groupBy("shard").agg(F.sum("size").alias("n")).collect()
     assert max(r.n for r in found) <= 1.02 * min(r.n for r in found)
@@ -117,6 +120,9 @@ def test_shards(spark, scratch_dir):
     assert 0 < sum(size for size, moved in sizes if moved) < 0.25 * sum(size for size, _ in sizes)
     assert SlotMap.load(spark, f"{scratch_dir}/usual").version == 2
     assert shard_documents(usual.limit(0), 4, f"{scratch_dir}/none").count() == 0
+    odd = spark.createDataFrame([(None, "a"), (None, "a"), (1, "a"), (1, "a"), (2, None), (3, "")], "doc_id long, text string")
+    rows = shard_documents(odd, 1, f"{scratch_dir}/odd").collect()
+    assert sorted(r.place for r in rows) == list(range(6))
 
 
 def test_packing(spark):
