@@ -141,8 +141,7 @@ def shard_documents(
         "virtual_slot", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first_place")
     )
     in_part = F.row_number().over(Window.partitionBy("virtual_slot", "part").orderBy("id", "text_crc32", "size"))
-    # at most SLOT_PARTS rows per virtual slot are broadcast
-    return rows.withColumn("nth", in_part - 1).join(F.broadcast(first_places), ["virtual_slot", "part"]).select(
+    return rows.withColumn("nth", in_part - 1).join(first_places, ["virtual_slot", "part"]).select(
         F.col("id").alias(id_col),
         "size",
         "text_crc32",
