@@ -608,15 +608,19 @@ group by 1, 2
 """
 
 
-def _copy_days_out(t: RentalTables, horizon: str | None) -> DataFrame:
-    """Distinct (inventory_id, day) pairs of days a copy was out.
+def _copies_out(t: RentalTables, horizon: str | None, group: str) -> DataFrame:
+    """Spans of days with the same number of copies ``out`` per ``group`` (a
+    column of inventory), from ``first_day`` to ``last_day``.
 
     A copy is out on every calendar day from its rental's start day to its
     return day, both included; an open rental is out until ``horizon``
     (default: the day of the latest rental start in the data).  Rentals
-    returned before they start are left out.  Each rental becomes one row
-    per day out (a few days on average) and repeated pairs are dropped
-    map-side.
+    returned before they start are left out.
+
+    Overlapping rentals of a copy are first made one span.  Each span then adds
+    one copy on its first day and takes it away after its last, and a running
+    sum over these changes gives the copies out, so long rentals cost no more
+    than short ones.
     """
     rentals = t.current_rentals
     end_day = (
@@ -629,9 +633,33 @@ def _copy_days_out(t: RentalTables, horizon: str | None) -> DataFrame:
         F.to_date("rental_date").alias("start"),
         F.coalesce(F.to_date("return_date"), end_day).alias("end"),
     ).where(F.col("end") >= F.col("start"))
-    return spans.select(
-        "inventory_id", F.explode(F.sequence("start", "end")).alias("day")
-    ).distinct()
+    by_start = Window.partitionBy("inventory_id").orderBy("start", "end")
+    before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("start") <= F.col("before"), 0).otherwise(1)
+    merged = (
+        spans.withColumn("before", before)
+        .withColumn("nth", F.sum(apart).over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("inventory_id", "nth")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    changes = F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("change")),
+    )
+    by_day = Window.partitionBy(group).orderBy("day")
+    return (
+        merged.join(t.inventory.select("inventory_id", group), "inventory_id")
+        .select(group, F.inline(changes))
+        .groupBy(group, "day")
+        .agg(F.sum("change").alias("change"))
+        .select(
+            group,
+            F.col("day").alias("first_day"),
+            F.date_sub(F.lead("day").over(by_day), 1).alias("last_day"),
+            F.sum("change").over(by_day).alias("out"),
+        )
+        .where("out > 0")
+    )
 
 
 @on_tables
@@ -643,16 +671,9 @@ def film_availability_gaps(t: RentalTables, horizon: str | None = None) -> DataF
     latest rental start).  Copies out per (film, day) are compared with the
     film's copies.
     """
-    days_out = _copy_days_out(t, horizon)
     copies = t.inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
-    out = (
-        days_out.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
-        .groupBy("film_id", "day")
-        .agg(F.count(F.lit(1)).alias("out"))
-    )
-    return out.join(copies, "film_id").where(F.col("out") == F.col("copies")).select(
-        "film_id", "day", "copies"
-    )
+    none_left = _copies_out(t, horizon, "film_id").join(copies, "film_id").where(F.col("out") == F.col("copies"))
+    return none_left.select("film_id", F.explode(F.sequence("first_day", "last_day")).alias("day"), "copies")
 
 
 FILM_AVAILABILITY_GAPS_SQL = f"""
@@ -683,15 +704,9 @@ def store_daily_occupancy(t: RentalTables, horizon: str | None = None) -> DataFr
     copies, and the share out.  Days out are counted as in
     ``film_availability_gaps``."""
     copies = t.inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
-    out = (
-        _copy_days_out(t, horizon)
-        .join(t.inventory.select("inventory_id", "store_id"), "inventory_id")
-        .groupBy("store_id", "day")
-        .agg(F.count(F.lit(1)).alias("copies_out"))
-    )
-    return out.join(copies, "store_id").select(
-        "store_id", "day", "copies_out", "copies",
-        (F.col("copies_out") / F.col("copies")).alias("occupancy"),
+    days = F.explode(F.sequence("first_day", "last_day")).alias("day")
+    return _copies_out(t, horizon, "store_id").join(copies, "store_id").select(
+        "store_id", days, F.col("out").alias("copies_out"), "copies", (F.col("out") / F.col("copies")).alias("occupancy"),
     )
 
 

@@ -84,8 +84,8 @@ def actor_separation(
     further away.
 
     Each round expands the frontier's films not seen before, then their
-    actors not seen before; visited actors and films are kept as
-    checkpointed tables, so nothing grows on the driver.
+    actors not seen before.  Each round's films and actors are checkpointed
+    once; what was seen is all rounds' tables together, none written again.
     """
     spark = t.spark
     shared_root(spark)
@@ -109,7 +109,7 @@ def actor_separation(
         )
         if films.limit(1).count() == 0:
             break
-        seen_films = seen_films.unionByName(films).checkpoint()
+        seen_films = seen_films.unionByName(films)
         frontier = (
             links.join(films, "film_id", "left_semi")
             .select("actor_id")
@@ -120,5 +120,5 @@ def actor_separation(
         )
         if frontier.limit(1).count() == 0:
             break
-        visited = visited.unionByName(frontier).checkpoint()
+        visited = visited.unionByName(frontier)
     return visited.select("actor_id", F.col("hops").cast("int").alias("hops"))

@@ -160,6 +160,7 @@ def _made_up_store(spark, n_renters=400, n_films=40, seed=3):
         "renters": spark.createDataFrame(renters, "customer_id bigint, store_id bigint, first_name string, last_name string, email string, address_id bigint, active int, create_date timestamp_ntz, last_update timestamp_ntz"),
         "rentals": spark.createDataFrame(rentals, "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, return_date timestamp_ntz, staff_id int, last_update timestamp_ntz"),
         "inventory": spark.createDataFrame(inventory, "inventory_id bigint, film_id bigint, store_id bigint, last_update timestamp_ntz"),
+        "films": spark.createDataFrame([(f, f"FILM {f}") for f in range(n_films)], "film_id bigint, title string"),
         "payments": spark.createDataFrame(payments, "payment_id bigint, customer_id bigint, staff_id int, rental_id bigint, amount int, payment_date timestamp_ntz").withColumn("amount", F.col("amount").cast("decimal(5,2)")),
     }
     return RentalTables(spark, frames=frames)
@@ -188,6 +189,11 @@ def test_recommendations_follow_taste_groups(spark):
     assert share > 0.9
     out = models.film_recommendations(t, k=5)
     assert out.groupBy("customer_id").count().where("count <> 5").count() == 0
+    assert out.join(counts, ["customer_id", "film_id"]).count() == 0  # nothing that was rented already
+    assert out.where("title <> concat('FILM ', film_id)").count() == 0
+    # renters who rented little are offered films of their taste group
+    few = out.where("customer_id % 4 = 1")
+    assert few.where("film_id < 20").count() > 0.9 * few.count()
 
 
 def test_distinct_renter_sketch_is_close(spark, tables_dir):
