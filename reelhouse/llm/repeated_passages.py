@@ -38,6 +38,7 @@ BUCKET_BYTES = 16 << 20
 PLACE = np.uint64((1 << 21) - 1)
 BASE = 0x9E3779B97F4A7C15
 GOLDEN_RATIO = (5**0.5 - 1) / 2
+COMMON = 16  # runs of one anchor in a slice of text, from which it is a common one
 
 
 @functools.cache
@@ -130,12 +131,35 @@ def settle(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, unsettled & ~repeated
 
 
-def _bucket_blobs(texts: pd.DataFrame, buckets: int, settled: int) -> Iterator[tuple[int, bytes]]:
+def _surplus(rows: np.ndarray, unsettled: np.ndarray) -> np.ndarray:
+    """Mask of unsettled runs that their anchor's bucket can do without.
+
+    A line that many documents have, each with other neighbours, gives them all
+    different runs with one anchor.  They have to be compared whatever else the
+    bucket holds.  The runs of the smallest and the largest id go there and tell
+    it that the anchor's runs differ.
+    """
+    at = np.flatnonzero(unsettled)
+    at = at[np.lexsort((rows["id"][at], rows["seed"][at]))]
+    seeds, ids = rows["seed"][at], rows["id"][at]
+    start = np.flatnonzero(np.r_[True, seeds[1:] != seeds[:-1]])[: len(at)]
+    size = np.diff(np.r_[start, len(at)])
+    last = start + size - 1
+    common = np.repeat((size >= COMMON) & (ids[start] < ids[last]), size)
+    common[start] = common[last] = False
+    surplus = np.zeros(len(rows), bool)
+    surplus[at[common]] = True
+    return surplus
+
+
+def _bucket_blobs(texts: pd.DataFrame, buckets: int, turn: int) -> Iterator[tuple[int, bytes]]:
     """The runs of some documents, packed per bucket of anchors.
 
     Runs that a smaller id among these documents holds as well are settled
-    here and only pass through, under the negative number ``settled``; so a
-    passage in a third of all documents reaches its bucket once per batch.
+    here and only pass through; so a passage in a third of all documents
+    reaches its bucket once per batch.  So do most runs of a common anchor, to be
+    compared later.  Both have negative numbers in place of a bucket, one of
+    ``buckets`` for either, chosen by ``turn``.
     """
     found = [runs_of(np.frombuffer(t, np.uint8)) for t in texts["data"]]
     length = [len(f[0]) for f in found]
@@ -148,8 +172,9 @@ def _bucket_blobs(texts: pd.DataFrame, buckets: int, settled: int) -> Iterator[t
     rows["text"] = np.repeat(texts["text_hash"].to_numpy(), length)
     # mixed once more: anchors are the smallest hashes of their passages
     bucket = ((_mixed(seeds) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    repeated, _ = settle(rows)
-    bucket[repeated] = settled
+    repeated, unsettled = settle(rows)
+    bucket[repeated] = -1 - turn % buckets
+    bucket[_surplus(rows, unsettled)] = -1 - buckets - turn % buckets
     order = np.argsort(bucket, kind="stable")
     rows, bucket = rows[order], bucket[order]
     start = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
@@ -158,16 +183,16 @@ def _bucket_blobs(texts: pd.DataFrame, buckets: int, settled: int) -> Iterator[t
 
 
 def bucketed_runs(docs: DataFrame, buckets: int) -> DataFrame:
-    """``bucket, blob`` of all runs.  Settled ones need no company, so they are
-    dealt out slice by slice, whatever their text: each task starts at its own
-    place, and the golden ratio spaces these places evenly."""
+    """``bucket, blob`` of all runs.  Those that need no company are dealt out
+    slice by slice, whatever their text: each task starts at its own place, and
+    the golden ratio spaces these places evenly."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = int(TaskContext.get().partitionId() * GOLDEN_RATIO % 1 * buckets)
         for batch in batches:
             number = batch["data"].map(len).cumsum() // SLICE_BYTES
             for _, part in batch.groupby(number):
-                blobs = _bucket_blobs(part, buckets, settled=-1 - turn % buckets)
+                blobs = _bucket_blobs(part, buckets, turn)
                 yield pd.DataFrame(list(blobs), columns=["bucket", "blob"])
                 turn += 1
 
@@ -183,7 +208,7 @@ def settled_runs(docs: DataFrame, bucket_bytes: int) -> DataFrame:
     def gather(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         rows = np.concatenate([_unpacked(b) for b in group["blob"]])
         if key[0] < 0:
-            unsettled = np.zeros(len(rows), bool)
+            unsettled = np.full(len(rows), key[0] < -buckets)
         else:
             repeated, unsettled = settle(rows)
             rows, unsettled = rows[repeated | unsettled], unsettled[repeated | unsettled]

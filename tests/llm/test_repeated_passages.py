@@ -84,5 +84,25 @@ def test_copies_of_one_text_are_dealt_over_many_buckets(spark):
     assert max(r["size"] for r in sizes) < sum(r["size"] for r in sizes) / 4
 
 
+def _with_common_line(documents):
+    """Every text has the same line, each between other words."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    line = "This line of more than fifty bytes stands in every single document."
+    return [(i, f"{word()} {word()} {line} {word()} {word()}", "") for i in range(documents)]
+
+
+def test_a_common_line_is_removed_from_all_but_one(spark):
+    check(spark, _with_common_line(150) + made_up_corpus(2, 30), bucket_bytes=3000)
+
+
+def test_runs_of_a_common_line_are_dealt_over_many_buckets(spark):
+    docs = spark.createDataFrame(_with_common_line(3000), COLUMNS).repartition(16).select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("data")
+    )
+    sizes = bucketed_runs(docs, 8).groupBy("bucket").agg(F.sum(F.octet_length("blob")).alias("size")).collect()
+    assert max(r["size"] for r in sizes) < sum(r["size"] for r in sizes) / 4
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], COLUMNS)).count() == 0
