@@ -44,7 +44,7 @@ IDENTIFIER = r"(?s)\A(?:[^0-9@]*\s)?(.*)\z"
 PUNCTUATION = string.punctuation
 LEAST_IDENTIFIER = 5
 CONTEXT_CHARS = 80
-FILTER_WORDS = 4096
+FILTER_WORDS = 1 << 12, 1 << 17  # least and most 64-bit words of the word-pair filter
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -168,12 +168,15 @@ def _word_pairs(text: Column) -> Column:
     )
 
 
-def _maybe_in(known: DataFrame, value: Column) -> Column:
+def maybe_in(known: DataFrame, value: Column) -> Column:
     """True for every ``context`` of ``known`` and for few other values: a test
-    of hashed bits, of one size however many there are."""
-    bit_of = lambda text: F.pmod(F.xxhash64(text), F.lit(FILTER_WORDS * 64))
+    of hashed bits, eight or more for each of them up to a million.  Beyond that
+    more other values pass, which the join that follows drops."""
+    least, most = FILTER_WORDS
+    size = min(max(least, 1 << (known.count() // 8).bit_length()), most)
+    bit_of = lambda text: F.pmod(F.xxhash64(text), F.lit(size * 64))
     in_word = F.call_function("shiftleft", F.lit(1).cast("long"), (bit_of(F.col("context")) % 64).cast("int"))
-    words = [0] * FILTER_WORDS
+    words = [0] * size
     for word, bits in (
         known.groupBy(F.floor(bit_of(F.col("context")) / 64)).agg(F.bit_or(in_word)).collect()  # one row per word
     ):
@@ -206,7 +209,7 @@ def trusted_patterns(mentions: DataFrame, texts: DataFrame, least_share: float,
     # counted before the join, so that a common pair is one row per task
     places = (
         texts.select(F.explode(_word_pairs(F.col("text"))).alias("context"))
-        .where(_maybe_in(supported, F.col("context")))
+        .where(maybe_in(supported, F.col("context")))
         .groupBy("context")
         .agg(F.count(F.lit(1)).alias("places"))
     )

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from reelhouse.llm.personal_data import KINDS, listed, personal_data
+from reelhouse.llm.personal_data import KINDS, listed, maybe_in, personal_data
 
 SHAPES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,3 +81,10 @@ def test_numbers_in_groups_and_words_with_digits_before(spark):
 
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_the_word_pair_filter_grows_with_what_it_holds(spark):
+    known = spark.range(200_000).selectExpr("concat('pair ', id) as context")
+    assert known.where(maybe_in(known, F.col("context"))).count() == 200_000
+    others = spark.range(20_000).selectExpr("concat('other ', id) as context")
+    assert others.where(maybe_in(known, F.col("context"))).count() < 0.2 * 20_000
