@@ -12,6 +12,7 @@ the service again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -249,24 +250,44 @@ def load_stock_items(
     With ``dates`` only those dates' landed files are read.  Returns the
     silver items of all dates.
     """
+    store_items(spark, raw_root, root, warehouse, dates, table)
+    return read_layer(spark, layer_path(root, SILVER, table), ITEM_SCHEMA).select(*ITEM_COLUMNS)
+
+
+def store_items(
+    spark: SparkSession,
+    raw_root: str,
+    root: str,
+    warehouse,
+    dates: Sequence[str] | None = None,
+    table: str = "stock_items",
+) -> None:
+    """The writes of ``load_stock_items``, without listing all dates afterwards."""
     # The landed files are read once and the items parsed once; every
     # output below is written from these kept frames.
     landed = read_landed(spark, raw_root, dates).persist(StorageLevel.MEMORY_AND_DISK)
     items, element_rejects, response_rejects = split_items(landed)
     items = items.persist(StorageLevel.MEMORY_AND_DISK)
-    loaded = landed.select("load_date").distinct()
-    write_dated(items, layer_path(root, BRONZE, table), dates=loaded)
-    write_dated(response_rejects, f"{root.rstrip('/')}/rejects/stock_responses", dates=loaded)
-    write_dated(element_rejects, f"{root.rstrip('/')}/rejects/stock_elements", dates=loaded)
-
     # Silver: the bronze rows of the loaded dates (exactly ``items``), each
     # distinct row once within its date.
     silver = distinct_rows(items.select(*ITEM_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    write_dated(silver, layer_path(root, SILVER, table), dates=loaded)
-    warehouse.replace_dates(silver, table, dates=loaded)
-    for kept in (silver, items, landed):
+    loaded = landed.select("load_date").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    loaded.count()
+    rejects = f"{root.rstrip('/')}/rejects"
+    # Most of the time goes into one folder per date, not into rows, so the
+    # outputs are written side by side.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        writes = [
+            pool.submit(write_dated, items, layer_path(root, BRONZE, table), dates=loaded),
+            pool.submit(write_dated, response_rejects, f"{rejects}/stock_responses", dates=loaded),
+            pool.submit(write_dated, element_rejects, f"{rejects}/stock_elements", dates=loaded),
+            pool.submit(write_dated, silver, layer_path(root, SILVER, table), dates=loaded),
+            pool.submit(warehouse.replace_dates, silver, table, dates=loaded),
+        ]
+    for kept in (loaded, silver, items, landed):
         kept.unpersist()
-    return read_layer(spark, layer_path(root, SILVER, table), ITEM_SCHEMA).select(*ITEM_COLUMNS)
+    for write in writes:
+        write.result()
 
 
 def stock_items_for_date(spark: SparkSession, root: str, load_date: str, table: str = "stock_items") -> DataFrame:

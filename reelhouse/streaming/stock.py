@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelhouse.plans.stock_feed import land_drops, load_stock_items
+from reelhouse.plans.stock_feed import land_drops, store_items
 from reelhouse.streaming.sources import read_parquet_stream, run
 
 
@@ -29,7 +29,7 @@ def start_stock_items(
         dates = [r.load_date.isoformat() for r in batch.select("load_date").distinct().collect()]
         if dates:
             land_drops(batch, raw)
-            load_stock_items(session, raw, root, warehouse, dates=dates)
+            store_items(session, raw, root, warehouse, dates=dates)
         batch.unpersist()
 
     stream = read_parquet_stream(spark, source, schema, max_files_per_trigger)
