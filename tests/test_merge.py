@@ -86,6 +86,20 @@ def test_day_counts_recover_from_a_lost_table(spark, scratch_dir):
     assert got == [(dt.date(2024, 1, 1), 2, 0)]
 
 
+def test_a_merge_writes_rows_to_its_target_only(spark, scratch_dir):
+    import glob
+
+    from reelhouse.session import shared_root
+
+    def kept():
+        return set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/**/part-*", recursive=True))
+
+    before = kept()
+    for day in (1, 2):
+        merge_rentals(spark, f"{scratch_dir}/current", spark.createDataFrame([_row(1, day)], SCHEMA), part_width=10)
+    assert kept() <= before
+
+
 def test_a_merge_reads_touched_ranges_and_splits_a_large_one(spark, scratch_dir):
     import glob
 
