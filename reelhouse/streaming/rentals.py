@@ -2,15 +2,12 @@
 
 ``start_current_rentals`` upserts every micro-batch into the current-state
 table (latest last_update per rental_id).  ``start_rentals_per_day`` does
-the same and also keeps a per-day table of rentals started and returned:
-each micro-batch's rows that win against the stored state add +1 at their
-day and -1 at the day of the row they replace, so a newer version moves its
-rental and a repeat adds nothing.  The day table holds one row per day and
-is rewritten whole; it records the last micro-batch applied, so a replayed
-micro-batch does not count twice.  A day table that is missing or was left
-half-written (no ``_SUCCESS`` marker) while the current-state table exists
-is rebuilt from the current-state table, which does not hold the replayed
-micro-batch yet, before that micro-batch is applied.
+the same and also keeps a per-day table of rentals started and returned.
+Days are counted per range of rental ids, the parts that the current-state
+table is kept in: a micro-batch recounts the ranges that it touched, so a newer
+version moves its rental, a repeat adds nothing, and a micro-batch that is
+replayed after a failure leaves the same counts.  The day table, one row per
+day, is the sum over the ranges and is rewritten whole.
 """
 
 from __future__ import annotations
@@ -19,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.operators.dedupe import latest_per_key
-from reelhouse.operators.merge import key_range, touched_rows
-from reelhouse.plans.current_rentals import RENTAL_COLUMNS, merge_rentals
+from reelhouse.operators.merge import PART_COLUMN, key_range, touched_rows
+from reelhouse.plans.current_rentals import merge_rentals
 from reelhouse.sources.layers import path_exists
 from reelhouse.streaming.sources import read_parquet_stream, run
 
 DAY_COLUMNS = ["day", "rental_count", "returned_count"]
+COUNT_SCHEMA = "day date, rental_count bigint, returned_count bigint"
 
 
 def start_current_rentals(
@@ -43,81 +40,46 @@ def start_current_rentals(
     return run(writer, trigger_once)
 
 
-def _day_deltas(spark: SparkSession, batch: DataFrame, current: str, part_width: int) -> DataFrame:
-    newest = latest_per_key(batch.select(*RENTAL_COLUMNS), ["rental_id"], ["last_update"])
-    old = touched_rows(spark, current, newest, key_range("rental_id", part_width))
-
-    def marks(df: DataFrame, sign: int) -> DataFrame:
-        return df.select(
-            F.to_date("rental_date").alias("day"),
-            F.lit(sign).alias("d"),
-            F.when(F.col("return_date").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("r"),
-        )
-
-    if old is None:
-        return marks(newest, 1)
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in RENTAL_COLUMNS])
-    joined = newest.join(o, newest["rental_id"] == o["o_rental_id"], "left").where(
-        F.col("o_last_update").isNull() | (F.col("last_update") > F.col("o_last_update"))
-    )
-    added = marks(joined.select(*RENTAL_COLUMNS), 1)
-    removed = marks(
-        joined.where(F.col("o_rental_id").isNotNull()).select(
-            *[F.col(f"o_{c}").alias(c) for c in RENTAL_COLUMNS]
-        ),
-        -1,
-    )
-    return added.unionByName(removed)
-
-
 def start_rentals_per_day(
     spark: SparkSession, source: str, schema: StructType, root: str, checkpoint: str,
     max_files_per_trigger: int | None = None, trigger_once: bool = True,
     part_width: int = 50_000_000,
 ):
-    """Keep ``<root>/day_counts`` (and ``<root>/current`` it is derived
-    from) up to date from the rental stream."""
-    current = f"{root.rstrip('/')}/current"
-    counts = f"{root.rstrip('/')}/day_counts"
+    """Keep ``<root>/day_counts`` (and ``<root>/current`` and
+    ``<root>/range_counts`` that it is derived from) up to date from the rental
+    stream."""
+    current, by_range, counts = (f"{root.rstrip('/')}/{name}" for name in ("current", "range_counts", "day_counts"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        # batch numbers start again at 0 with a new checkpoint, its id does not
-        stream_id = session.read.text(f"{checkpoint}/metadata").first()[0]
-        previous = None
-        if path_exists(session, f"{counts}/_SUCCESS"):
-            previous = session.read.parquet(counts)
-            applied = previous.where(F.col("applied_by") == stream_id).agg(F.max("applied_batch")).first()[0]
-            if applied is not None and applied >= batch_id:
-                merge_rentals(session, current, batch, part_width)
-                return
-        elif path_exists(session, current):
-            previous = day_counts_of(session.read.parquet(current))
-        deltas = _day_deltas(session, batch, current, part_width)
-        if previous is not None:
-            deltas = deltas.unionByName(
-                previous.select("day", F.col("rental_count").alias("d"),
-                                F.col("returned_count").alias("r"))
-            )
-        table = (
-            deltas.groupBy("day")
-            .agg(F.sum("d").cast("bigint").alias("rental_count"),
-                 F.sum("r").cast("bigint").alias("returned_count"))
-            .where(F.col("rental_count") != 0)
-            .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-            .withColumn("applied_by", F.lit(stream_id))
-        )
-        table.checkpoint().coalesce(1).write.mode("overwrite").parquet(counts)
         merge_rentals(session, current, batch, part_width)
+        part = key_range("rental_id", part_width)
+        if path_exists(session, by_range) and path_exists(session, f"{counts}/_SUCCESS"):
+            changed = touched_rows(session, current, batch, part)
+        else:  # the first micro-batch, or counts that were lost or left half-written
+            changed = session.read.schema(batch.withColumn(PART_COLUMN, part).schema).parquet(current)
+        (
+            day_counts_of(changed, PART_COLUMN)
+            .repartition(PART_COLUMN)  # a range has one row per day
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART_COLUMN)
+            .parquet(by_range)
+        )
+        table = session.read.schema(COUNT_SCHEMA).parquet(by_range).groupBy("day").agg(
+            F.sum("rental_count").alias("rental_count"), F.sum("returned_count").alias("returned_count")
+        )
+        table.repartition(1).write.mode("overwrite").parquet(counts)
 
     stream = read_parquet_stream(spark, source, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)
 
 
-def day_counts_of(current_rentals: DataFrame) -> DataFrame:
-    """The per-day table computed from a current-state rentals table."""
-    return current_rentals.groupBy(F.to_date("rental_date").alias("day")).agg(
+def day_counts_of(current_rentals: DataFrame, *by: str) -> DataFrame:
+    """The per-day table computed from a current-state rentals table, for each
+    value of the columns ``by``."""
+    return current_rentals.groupBy(*by, F.to_date("rental_date").alias("day")).agg(
         F.count(F.lit(1)).alias("rental_count"),
         F.count("return_date").alias("returned_count"),
     )

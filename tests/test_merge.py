@@ -100,6 +100,19 @@ def test_a_merge_writes_rows_to_its_target_only(spark, scratch_dir):
     assert kept() <= before
 
 
+def test_day_counts_are_kept_per_id_range(spark, scratch_dir):
+    from reelhouse.streaming.rentals import read_day_counts, start_rentals_per_day
+
+    source, root = f"{scratch_dir}/source", f"{scratch_dir}/state"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for rows in ([_row(1, 1), _row(25, 1)], [_row(2, 2, returned=False), _row(1, 1)]):
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(source)
+        start_rentals_per_day(spark, source, schema, root, f"{scratch_dir}/checkpoint", part_width=10).awaitTermination()
+    ranges = {r.key_range: r.rental_count for r in spark.read.parquet(f"{root}/range_counts").collect()}
+    assert ranges == {0: 2, 2: 1}
+    assert [tuple(r) for r in read_day_counts(spark, root).collect()] == [(dt.date(2024, 1, 1), 3, 2)]
+
+
 def test_a_merge_reads_touched_ranges_and_splits_a_large_one(spark, scratch_dir):
     import glob
 
