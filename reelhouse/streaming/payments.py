@@ -4,8 +4,8 @@ A streaming ``dropDuplicates`` on payment_id (its state lives in the state
 store under the checkpoint, so a payment delivered twice, even across
 restarts, counts once) feeds a streaming aggregate per calendar day.  The
 complete per-day table - one row per day - is written out after every
-micro-batch.  Use the RocksDB state store provider on a cluster: the
-de-duplication state holds every payment id seen.
+micro-batch.  The de-duplication state holds every payment id seen, so the
+stream keeps it in RocksDB on local disk, whatever the session's setting.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.streaming.sources import read_parquet_stream, run
+from reelhouse.streaming.sources import read_parquet_stream, run, state_on_disk
 
 
 def start_revenue_per_day(
@@ -32,14 +32,16 @@ def start_revenue_per_day(
     )
 
     def write_table(table: DataFrame, batch_id: int) -> None:
-        table.coalesce(1).write.mode("overwrite").parquet(target)
+        # one file, but not one task for all of the state
+        table.repartition(1).write.mode("overwrite").parquet(target)
 
     writer = (
         per_day.writeStream.outputMode("complete")
         .foreachBatch(write_table)
         .option("checkpointLocation", checkpoint)
     )
-    return run(writer, trigger_once)
+    with state_on_disk(spark):
+        return run(writer, trigger_once)
 
 
 def read_revenue_per_day(spark: SparkSession, target: str) -> DataFrame:

@@ -37,6 +37,25 @@ def test_revenue_counts_each_payment_once_across_restarts(spark, scratch_dir):
     assert got == [(dt.date(2024, 3, 22), Decimal("4.00"), 1), (dt.date(2024, 5, 1), Decimal("1.50"), 2)]
 
 
+def test_payment_ids_are_kept_on_disk_whatever_the_session_says(spark, scratch_dir):
+    import glob
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    set_before = spark.conf.get(key)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, in_memory)
+    try:
+        rows = spark.createDataFrame([(1, 1, 1, 1, Decimal("2.50"), dt.datetime(2024, 5, 1))], PAYMENT_SCHEMA)
+        rows.write.parquet(f"{scratch_dir}/src")
+        start_revenue_per_day(
+            spark, f"{scratch_dir}/src", rows.schema, f"{scratch_dir}/out", f"{scratch_dir}/ck"
+        ).awaitTermination()
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, set_before)
+    assert glob.glob(f"{scratch_dir}/ck/state/**/*.changelog", recursive=True)
+
+
 def test_later_fetch_replaces_items_of_its_day(spark, scratch_dir):
     d = dt.date(2024, 6, 1)
     t = dt.datetime(2024, 6, 1, 8)
