@@ -79,3 +79,15 @@ def test_lost_sales_of_a_product(spark):
     assert got == {1: (2, 2, 1.0, 4.0, 10.0, 42.0), 2: (3, 1, 0.0, 0.0, 0.0, 0.0)}
     always = stock_out_lost_sales(fetches.where("drop_id = 0"), sold).first()
     assert (always.in_days, always.sold_units, always.expected_units) == (0, 1.0, None)
+
+
+def test_csv_files_end_after_a_number_of_rows(spark, scratch_dir, monkeypatch):
+    import glob
+
+    from reelhouse.sources import csv_files
+
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 2)
+    rows = spark.range(0, 5, 1, 1)
+    csv_files.write_csv(rows, f"{scratch_dir}/csv")
+    assert len(glob.glob(f"{scratch_dir}/csv/*.csv")) == 3
+    assert csv_files.read_csv(spark, f"{scratch_dir}/csv", rows.schema).count() == 5
