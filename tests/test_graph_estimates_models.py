@@ -196,6 +196,23 @@ def test_recommendations_follow_taste_groups(spark):
     assert few.where("film_id < 20").count() > 0.9 * few.count()
 
 
+def test_recommendations_do_not_depend_on_how_candidates_are_dealt(spark, monkeypatch):
+    t = _made_up_store(spark)
+    whole = {(r.customer_id, r.rank): (r.film_id, round(r.score, 4)) for r in models.film_recommendations(t, k=5).collect()}
+    monkeypatch.setattr(models, "PART_FILMS", 3)
+    monkeypatch.setattr(models, "TASK_CANDIDATES", 5_000)
+    dealt = {(r.customer_id, r.rank): (r.film_id, round(r.score, 4)) for r in models.film_recommendations(t, k=5).collect()}
+    assert dealt == whole
+
+
+def test_recommended_scores_are_the_predictions_of_the_model(spark, monkeypatch):
+    t = _made_up_store(spark)
+    model = models.fit_recommender(models.rental_counts(t).checkpoint())
+    monkeypatch.setattr(models, "fit_recommender", lambda counts: model)
+    scored = model.transform(models.film_recommendations(t, k=5))
+    assert scored.where("abs(score - prediction) > 1e-5").count() == 0
+
+
 def test_distinct_renter_sketch_is_close(spark, tables_dir):
     exact = dict(duck(tables_dir).execute(estimates.APPROX_DISTINCT_RENTERS_EXACT_SQL).fetchall())
     got = {r.film_id: r.renters for r in estimates.approx_distinct_renters_per_film(
