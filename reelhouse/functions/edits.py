renter_identity_groups: look up name on one side and address on the other

Symptom: Finding people registered twice made 237 search keys per registration, and their cost outweighed everything else.
Evidence: At 92,000 registrations, the stage that makes the lookup keys wrote 21.0 million rows and took 67 of about 95 task seconds. Its plan also built the name keys again for each address key.
Fix: One side of the join now looks up the address and the other the name, so the two lookups add up to 93 keys instead of multiplying. Both key lists are made once per registration, as hashes. The join compares the same pieces as before.
Effect: at 1 GB of input CPU 1883 -> 1117 s, shuffle 4.51 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 90 -> 14 s, peak JVM execution memory of a task 382 -> 520 MB; at 6 GB of input CPU 12912 -> 7359 s, shuffle 43.68 -> 30.80 GB, spill 0.87 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 544 -> 72 s, peak JVM execution memory of a task 1082 -> 671 MB; with hot keys, at 1 GB of input CPU 3066 -> 2096 s, shuffle 8.45 -> 6.56 GB, spill 0.00 -> 0.24 GB, read 0.03 -> 0.03 GB, longest task 89 -> 24 s, peak JVM execution memory of a task 742 -> 1376 MB.

@@ -5,6 +5,7 @@ every piece, so a text within that distance holds at least one piece unchanged,
 moved by no more places than there are edits.  An equi-join of ``piece_keys``
 with ``lookup_keys`` therefore finds every such pair without comparing all
 texts.  It also finds others, so the distance has to be checked afterwards.
+Keys are hashes: short to keep and to compare, whatever the length of the texts.
 
 Edits insert, delete or replace one character (code point).
 """
@@ -24,7 +25,7 @@ def _piece(length: Column, nth: int, pieces: int) -> tuple[Column, Column]:
 
 
 def _key(length: Column, nth: int, text: Column) -> Column:
-    return F.concat_ws(":", length, F.lit(nth), text)
+    return F.xxhash64(length, F.lit(nth), text)
 
 
 def piece_keys(text: Column, max_edits: int) -> Column:

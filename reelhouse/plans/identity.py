@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.edits import lookup_keys, piece_keys
@@ -36,17 +36,8 @@ def identity_groups(registrations: DataFrame, max_edits: int = MAX_EDITS) -> Dat
     located = rows.where("city_id is not null and address is not null")
     texts = located.groupBy("city_id", "name", "address").agg(F.min("row").alias("id")).checkpoint()
 
-    def keyed(names, addresses) -> DataFrame:
-        keys = texts.select("id", "city_id", names.alias("names"), F.explode(addresses).alias("a"))
-        return keys.select("id", "city_id", "a", F.explode("names").alias("n")).select(
-            "id", F.xxhash64("city_id", "a", "n").alias("key")
-        )
-
-    found = keyed(piece_keys(F.col("name"), max_edits), piece_keys(F.col("address"), max_edits))
-    looking = keyed(
-        lookup_keys(F.col("name"), max_edits), lookup_keys(F.col("address"), max_edits, range(max_edits + 1))
-    ).withColumnRenamed("id", "other")
-    pairs = found.join(looking, "key").where("id <> other").select("id", "other").distinct()
+    by_name, by_address = search_keys(texts, max_edits)
+    pairs = by_name.join(by_address.withColumnRenamed("id", "other"), "key").where("id <> other").select("id", "other").distinct()
 
     others = texts.select(*[F.col(c).alias(f"other_{c}") for c in texts.columns])
     close = [F.levenshtein(c, f"other_{c}", max_edits) >= 0 for c in ("name", "address")]
@@ -63,3 +54,26 @@ def identity_groups(registrations: DataFrame, max_edits: int = MAX_EDITS) -> Dat
     )
     sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group").select("customer_id", "copy", F.col("group.customer_id").alias("group_id"), "group_size")
+
+
+def search_keys(texts: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables of ``id`` and ``key``; joined on the key they hold every pair of
+    ``texts`` (``id``, ``city_id``, ``name``, ``address``) that may be close.
+
+    Each table looks up one of the two texts and is found by the other, so a
+    row has as many keys as both lookups add up to.  With both lookups on one
+    side they would multiply.
+    """
+
+    def keyed(names: Column, addresses: Column) -> DataFrame:
+        # Both lists are made before either is exploded, so once per row.
+        keys = texts.select("id", "city_id", names.alias("n"), addresses.alias("a"))
+        return keys.withColumn("a", F.explode("a")).withColumn("n", F.explode("n")).select(
+            "id", F.xxhash64("city_id", "a", "n").alias("key")
+        )
+
+    name, address = F.col("name"), F.col("address")
+    return (
+        keyed(piece_keys(name, max_edits), lookup_keys(address, max_edits, range(max_edits + 1))),
+        keyed(lookup_keys(name, max_edits), piece_keys(address, max_edits)),
+    )

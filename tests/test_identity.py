@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.functions.edits import lookup_keys, piece_keys
-from reelhouse.plans.identity import identity_groups
+from reelhouse.plans.identity import identity_groups, search_keys
 
 COLUMNS = "customer_id bigint, copy int, first_name string, last_name string, address string, city_id bigint"
 
@@ -70,3 +70,22 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_no_registrations(spark):
     assert identity_groups(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_lookups_of_name_and_address_add_up(spark):
+    rows = [(1, 1, "anna maria leeds", "1723 elm tree way"), (2, 1, "nna maria leed", "723 elm tree way"), (3, 2, "anna maria leeds", "1723 elm tree way")]
+    texts = spark.createDataFrame(rows, "id int, city_id int, name string, address string")
+    by_name, by_address = search_keys(texts, 2)
+    long = F.lit("x" * 30)
+    names, streets = spark.range(1).select(F.size(lookup_keys(long, 2)), F.size(lookup_keys(long, 2, range(3)))).first()
+    keys = by_name.union(by_address).groupBy("id").count().agg(F.max("count")).first()[0]
+    assert keys <= 3 * (names + streets) < names * streets
+    found = by_name.join(by_address.withColumnRenamed("id", "other"), "key").where("id <> other")
+    assert {tuple(sorted(r)) for r in found.select("id", "other").collect()} == {(1, 2)}
+
+
+def test_rows_that_come_twice_count_twice(spark):
+    rows = [(1, 0, "ANNA", "LEE", "1 Elm Way", 1)] * 2 + [(2, 0, "BO", "MORA", "7 Oak Street", 1), (2, 0, "CARL", "SMITH", "90 Long Road", 1)]
+    rows += [(3, 0, None, None, None, 1)] * 2 + [(4, 0, None, "MARTENS", "5 Mill Lane", 2), (5, 0, "", "MARTENS", "5 Mill Lane", 2)]
+    got = sorted(map(tuple, identity_groups(spark.createDataFrame(rows, COLUMNS)).collect()))
+    assert got == [(1, 0, 1, 2)] * 2 + [(2, 0, 2, 2)] * 2 + [(3, 0, 3, 2)] * 2 + [(4, 0, 4, 2), (5, 0, 4, 2)]
