@@ -42,13 +42,7 @@ def parsed(body: Column | str) -> Column:
 
 def json_kind(variant: Column) -> Column:
     """'array', 'object', another JSON type in lower case, or NULL."""
-    schema = F.schema_of_variant(variant)
-    return (
-        F.when(variant.isNull(), F.lit(None))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .otherwise(F.lower(schema))
-    )
+    return F.lower(F.split_part(F.schema_of_variant(variant), F.lit("<"), F.lit(1)))
 
 
 def elements(variant: Column) -> Column:

@@ -59,14 +59,10 @@ def reject_reason(status: Column, body: Column) -> Column:
     """'http_error' for a status other than 200; 'malformed' for a body that
     is not complete JSON, or JSON that is neither an array nor an object
     holding the no-data message; NULL for an acceptable response."""
+    # Every mention of the kind parses the body again, so only one is reached.
     kind = json_kind(parsed(body))
-    return (
-        F.when(status != 200, F.lit("http_error"))
-        .when(kind.isNull(), F.lit("malformed"))
-        .when(kind == "array", F.lit(None))
-        .when((kind == "object") & has_no_data_message(body), F.lit(None))
-        .otherwise(F.lit("malformed"))
-    )
+    accepted = F.when(has_no_data_message(body), kind.isin("array", "object")).otherwise(kind == "array")
+    return F.when(status != 200, F.lit("http_error")).when(~F.coalesce(accepted, F.lit(False)), F.lit("malformed"))
 
 
 def _valid_item(e: Column) -> Column:
@@ -186,30 +182,38 @@ def body_items(drops: DataFrame) -> DataFrame:
     )
 
 
-def split_items(fetches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def response_elements(fetches: DataFrame) -> DataFrame:
+    """The elements of status-200 array bodies, one row each, parsed once.
+
+    A valid element has its ``product_id`` and ``item_date``; of any other at least
+    one is NULL, and ``element`` is its JSON text.
+    """
+    answered = with_repeated_fields(fetches).where(F.coalesce(F.col("http_status") == 200, F.lit(True)))
+    exploded = answered.select("drop_id", *FETCH_KEY, F.posexplode(elements(parsed("body"))).alias("position", "e"))
+    product_id = integer_field(F.col("e"), "product_id", digit_strings=True)
+    item_date = date_field(F.col("e"), "date")
+    return exploded.select(
+        "drop_id", *FETCH_KEY, "position", product_id.alias("product_id"), item_date.alias("item_date"),
+        F.when(product_id.isNull() | item_date.isNull(), F.to_json(F.col("e"))).alias("element"),
+    )
+
+
+def split_items(fetches: DataFrame, found: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(items, element_rejects, response_rejects) of counted fetches.
 
     items are the valid elements of status-200 array bodies, repeats kept;
     element_rejects the other elements of those bodies (as JSON text);
     response_rejects the fetches with a reject reason, raw body kept.
+    ``found`` are the fetches' ``response_elements`` if the caller keeps them.
     """
+    found = response_elements(fetches) if found is None else found
     checked = with_repeated_fields(fetches).withColumn("reason", reject_reason(F.col("http_status"), F.col("body")))
-    response_rejects = checked.where(F.col("reason").isNotNull())
-    good = checked.where(F.col("reason").isNull())
-    exploded = good.select(
-        "drop_id", *FETCH_KEY, F.posexplode(elements(parsed("body"))).alias("position", "e")
-    )
-    valid = _valid_item(F.col("e"))
-    items = exploded.where(valid).select(
-        "load_date",
-        "warehouse_id",
-        integer_field(F.col("e"), "product_id", digit_strings=True).alias("product_id"),
-        date_field(F.col("e"), "date").alias("item_date"),
-    )
-    element_rejects = exploded.where(~valid).select(
-        "drop_id", *FETCH_KEY, "position", F.to_json(F.col("e")).alias("element")
+    valid = F.col("product_id").isNotNull() & F.col("item_date").isNotNull()
+    return (
+        found.where(valid).select(*ITEM_COLUMNS),
+        found.where(~valid).select("drop_id", *FETCH_KEY, "position", "element"),
+        checked.where(F.col("reason").isNotNull()),
     )
-    return items, element_rejects, response_rejects
 
 
 def stock_drop_rejects(drops: DataFrame) -> DataFrame:
@@ -263,16 +267,19 @@ def store_items(
     table: str = "stock_items",
 ) -> None:
     """The writes of ``load_stock_items``, without listing all dates afterwards."""
-    # The landed files are read once and the items parsed once; every
+    # The landed files are read once and the bodies parsed once; every
     # output below is written from these kept frames.
     landed = read_landed(spark, raw_root, dates).persist(StorageLevel.MEMORY_AND_DISK)
-    items, element_rejects, response_rejects = split_items(landed)
-    items = items.persist(StorageLevel.MEMORY_AND_DISK)
+    found = response_elements(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    items, element_rejects, response_rejects = split_items(landed, found)
+    response_rejects = response_rejects.persist(StorageLevel.MEMORY_AND_DISK)
     # Silver: the bronze rows of the loaded dates (exactly ``items``), each
     # distinct row once within its date.
     silver = distinct_rows(items.select(*ITEM_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     loaded = landed.select("load_date").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Made before the writes, which would each start to make them.
     loaded.count()
+    silver.count()
     rejects = f"{root.rstrip('/')}/rejects"
     # Most of the time goes into one folder per date, not into rows, so the
     # outputs are written side by side.
@@ -284,7 +291,7 @@ def store_items(
             pool.submit(write_dated, silver, layer_path(root, SILVER, table), dates=loaded),
             pool.submit(warehouse.replace_dates, silver, table, dates=loaded),
         ]
-    for kept in (loaded, silver, items, landed):
+    for kept in (loaded, silver, response_rejects, found, landed):
         kept.unpersist()
     for write in writes:
         write.result()

@@ -184,3 +184,23 @@ def test_a_daily_run_loads_its_dates_only(spark, tables_dir, scratch_dir):
 
 def assert_same_rows(left, right):
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_outputs_share_the_elements_of_odd_bodies(spark):
+    # made-up bodies for the test: cut off, of other kinds, with text behind the JSON, and fetched twice
+    good, message = '{"product_id": 1, "date": "2025-05-01"}', '{"message": "No out_of_stock items for this date"}'
+    odd = '[{"product_id": "07", "date": "2025-05-02"}, {"product_id": 1.0, "date": "2025-05-01"}, [1], null, "x", {"product_id": 2, "date": "2025-02-30"}]'
+    bodies = [f"[{good}, {good}]", odd, f"[{good}", f"[{good}] and more", f"[{good}],[1", good, message, f"[{message}]", "", "[]", "null", "7", None]
+    rows = [(i, 1, 1, 200, b) for i, b in enumerate(bodies)] + [(20, 1, 1, 500, f"[{good}]"), (21, 1, 1, None, f"[{good}]"), (22, 1, 1, 200, f"[{good}]")]
+    fetches = _fetches(spark, [*rows, rows[-1]])
+    found = s.response_elements(fetches)
+    items, elements, responses = s.split_items(fetches, found)
+    assert sorted((r.product_id, r.item_date.day) for r in items.collect()) == [(1, 1)] * 5 + [(7, 2)]
+    assert sorted((r.drop_id, r.position, r.element) for r in elements.collect()) == [
+        (1, 1, '{"date":"2025-05-01","product_id":1}'), (1, 2, "[1]"), (1, 3, "null"), (1, 4, '"x"'),
+        (1, 5, '{"date":"2025-02-30","product_id":2}'), (7, 0, message.replace(": ", ":")),
+    ]
+    assert {r.drop_id: r.reason for r in responses.collect()} == dict.fromkeys([2, 3, 4, 5, 8, 10, 11, 12], "malformed") | {20: "http_error"}
+    # what the caller keeps is what both outputs are made of
+    items, elements, _ = s.split_items(fetches, found.where("drop_id = 1"))
+    assert (items.count(), elements.count()) == (1, 5)
