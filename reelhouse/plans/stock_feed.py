@@ -96,10 +96,11 @@ def land_drops(drops: DataFrame, raw_root: str) -> None:
     if mode == "dynamic":
         # Only the log of the delivered dates is read.
         dates = [row.load_date for row in drops.select("load_date").distinct().collect()]
-        landed = spark.read.parquet(log_path).where(F.col("load_date").isin(dates)).select(*log_columns)
+        landed = spark.read.option("basePath", log_path).parquet(*_date_folders(spark, log_path, dates))
+        landed = landed.where(F.col("load_date").isin(dates)).select(*log_columns)
+        # The log is fixed before it is replaced; the bodies are only checked against it.
         log = latest_per_key(landed.unionByName(log), FETCH_KEY, ["received_at", "drop_id"]).checkpoint()
-        # The fetches are fixed before the log they were checked against is replaced.
-        counted = counted.join(log.select(*FETCH_KEY, "drop_id"), [*FETCH_KEY, "drop_id"], "left_semi").checkpoint()
+        counted = counted.join(log.select(*FETCH_KEY, "drop_id"), [*FETCH_KEY, "drop_id"], "left_semi")
     # An explicit task count keeps adaptive execution from merging the
     # small input into one task that writes every folder in turn.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -122,6 +123,12 @@ def land_drops(drops: DataFrame, raw_root: str) -> None:
     counted.unpersist()
 
 
+def _date_folders(spark: SparkSession, path: str, dates: Sequence | None) -> list[str]:
+    """The folders of ``dates`` under ``path``; ``path`` itself if there are none."""
+    found = [f"{path}/load_date={d}" for d in dates or ()]
+    return [folder for folder in found if path_exists(spark, folder)] or [path]
+
+
 def read_landed(
     spark: SparkSession, raw_root: str, dates: Sequence[str] | None = None
 ) -> DataFrame:
@@ -131,15 +138,14 @@ def read_landed(
     read; dates that never landed give no rows.
     """
     root = raw_root.rstrip("/")
-
-    def folders(name: str) -> list[str]:
-        found = [f"{root}/{name}/load_date={d}" for d in dates or ()]
-        return [path for path in found if path_exists(spark, path)] or [f"{root}/{name}"]
-
     # One row per file, the file's whole text (``wholetext`` must be given
     # to ``text`` itself, which otherwise sets it to false).
-    bodies = spark.read.option("basePath", f"{root}/bodies").text(folders("bodies"), wholetext=True)
-    log = spark.read.option("basePath", f"{root}/fetches").parquet(*folders("fetches"))
+    bodies = spark.read.option("basePath", f"{root}/bodies").text(
+        _date_folders(spark, f"{root}/bodies", dates), wholetext=True
+    )
+    log = spark.read.option("basePath", f"{root}/fetches").parquet(
+        *_date_folders(spark, f"{root}/fetches", dates)
+    )
     if dates is not None:
         wanted = [F.lit(d).cast("date") for d in dates]
         bodies = bodies.where(F.col("load_date").isin(*wanted))

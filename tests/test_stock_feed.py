@@ -204,3 +204,15 @@ def test_outputs_share_the_elements_of_odd_bodies(spark):
     # what the caller keeps is what both outputs are made of
     items, elements, _ = s.split_items(fetches, found.where("drop_id = 1"))
     assert (items.count(), elements.count()) == (1, 5)
+
+
+def test_later_landing_keeps_no_second_copy_of_bodies(spark, scratch_dir, monkeypatch):
+    frame, copied = type(spark.range(0)), []
+    plain = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: copied.append(self.columns) or plain(self, *a))
+    fetches = _fetches(spark, [(1, 7, 1, 200, "[]"), (2, 7, 1, 200, "[1]"), (3, 8, 2, 200, "[3]"), (4, 9, 3, 200, "[4]")])
+    for delivery in ("drop_id in (2, 3)", "drop_id in (1, 4)", "drop_id = 3"):
+        s.land_drops(fetches.where(delivery), f"{scratch_dir}/raw")
+    landed = s.read_landed(spark, f"{scratch_dir}/raw").select("warehouse_id", "drop_id", "body").collect()
+    assert sorted(map(tuple, landed)) == [(7, 2, "[1]"), (8, 3, "[3]"), (9, 4, "[4]")]
+    assert copied and not any("body" in columns for columns in copied)
